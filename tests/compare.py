@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
 
 
 def _norm(value):
+    if isinstance(value, pd.Timestamp):
+        value = value.to_pydatetime()
     if value is None:
         return None
     if isinstance(value, float):
@@ -24,8 +27,8 @@ def _norm(value):
     if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
         seq = value.tolist() if hasattr(value, "tolist") else value
         return tuple(_norm(v) for v in seq)
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 

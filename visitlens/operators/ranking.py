@@ -5,7 +5,8 @@ operators keep the result exact while spreading the work:
 
 * `row_numbers` range-partitions on the full sort key (ties on the leading
   column are split by the later columns, so one heavily tied score does not
-  land in one task), numbers rows inside each sorted partition, and adds the
+  land in one task), checkpoints the sorted partitions to the shared folder,
+  numbers rows inside each partition, and adds the
   row counts of the earlier partitions. The offsets table has at most one row
   per (partition, group) pair, so broadcasting it is bounded by the partition
   count, not by the data.
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.session import checkpoint
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -39,11 +42,11 @@ def row_numbers(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+    # Range bounds are sampled, so two evaluations could split rows differently;
+    # a reliable checkpoint fixes the partitions (and survives lost executors).
+    sorted_parts = checkpoint(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    ranged = sorted_parts.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
     )
     stats = ranged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
@@ -77,9 +80,11 @@ def running_totals(
     key = -key if descending else key
     probs = [i / buckets for i in range(1, buckets)]
     keyed = df.withColumn("_key", key)
-    bounds = keyed.groupBy(*group_cols).agg(
+    # The bounds table is small (one array per group) and is read by two branches;
+    # checkpointing it keeps both on the same bucket edges.
+    bounds = checkpoint(keyed.groupBy(*group_cols).agg(
         F.percentile_approx("_key", probs, 10000).alias("_bounds")
-    )
+    ))
     bucketed = keyed.join(F.broadcast(bounds), group_cols).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))
     ).drop("_bounds")
