@@ -9,6 +9,8 @@ import pandas as pd
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=True)
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if value is None:
