@@ -12,6 +12,9 @@ with Spark primitives. Each round:
    split choice minimise the second-order loss;
 3. every leaf value is replaced by -G / (H + l2_reg) from one aggregation of
    (tree, leaf) -> (sum g, sum h) over all training rows;
+   Like XGBoost's default `min_child_weight` of 1, a split may not leave a
+   child with hessian sum below 1 (given to the forest as a minimum weight
+   fraction per node);
 4. the margin moves by learn_rate times the mean of the trees' leaf values
    (the forest is one boosting step), and the row table is checkpointed so
    lineage does not grow with the rounds.
@@ -145,6 +148,7 @@ def fit_boosted_trees(
     learn_rate: float = 0.3,
     rounds: int = 6,
     seed: int = 42,
+    min_child_weight: float = 1.0,
 ) -> BoostedTreesModel:
     """Fit the boosted classifier on `train` (raw features plus `label_col`)."""
     if l2_reg < 0 or num_parallel_tree < 1 or max_tree_depth < 1:
@@ -166,11 +170,14 @@ def fit_boosted_trees(
         step = data.withColumn("g", p - F.col("y")).withColumn(
             "h", F.greatest(p * (1 - p), F.lit(HESSIAN_FLOOR))
         ).withColumn("target", -F.col("g") / F.col("h"))
+        hessian_total = step.agg(F.sum("h")).first()[0]
+        min_fraction = min(0.49, min_child_weight / hessian_total) if min_child_weight > 0 else 0.0
         forest = RandomForestRegressor(
             featuresCol="features", labelCol="target", weightCol="h",
             numTrees=num_parallel_tree, maxDepth=max_tree_depth,
             featureSubsetStrategy="all", bootstrap=num_parallel_tree > 1,
             seed=seed + r, leafCol="_leaf", predictionCol="_pred",
+            minWeightFractionPerNode=min_fraction,
         ).fit(step)
         leafed = forest.transform(step).withColumn("_leaves", vector_to_array("_leaf"))
         sums = (
@@ -191,6 +198,7 @@ def fit_boosted_trees(
             leafed.select("features", "y", (F.col("margin") + update(F.col("_leaves"))).alias("margin"))
         )
     options = {"l2_reg": l2_reg, "num_parallel_tree": num_parallel_tree,
-               "max_tree_depth": max_tree_depth, "learn_rate": learn_rate, "rounds": rounds}
+               "max_tree_depth": max_tree_depth, "learn_rate": learn_rate, "rounds": rounds,
+               "min_child_weight": min_child_weight}
     return BoostedTreesModel(encoder, forests, LeafTable(entries, rounds, num_parallel_tree), base,
                              options)
