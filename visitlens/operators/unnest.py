@@ -45,24 +45,6 @@ def all_products(sessions: DataFrame) -> DataFrame:
     return lists.select(F.explode("plist").alias("p"))
 
 
-def product_columns(sessions: DataFrame, fields: list[str]) -> DataFrame:
-    """Every product element of every hit, reading only the named product fields.
-
-    Each field is taken as its own nested array (`hits.product.<field>`), so the
-    Parquet scan reads just those leaves; the per-field arrays are flattened in
-    the same order and zipped back into one row per product. A NULL product
-    list counts as empty.
-    """
-    flat = [
-        F.flatten(F.transform(F.col(f"hits.product.{name}"),
-                              lambda values: F.coalesce(values, F.array()))).alias(name)
-        for name in fields
-    ]
-    return sessions.select(F.explode(F.arrays_zip(*flat)).alias("p")).select(
-        *[F.col(f"p.{name}").alias(name) for name in fields]
-    )
-
-
 def unnest_products(sessions: DataFrame) -> DataFrame:
     """One row per product of each hit, with the session keys and all product fields."""
     return hit_products(sessions, SESSION_KEYS).select(
