@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from visitlens import EVAL_WINDOW, LABEL, SCORE_WINDOW, TRAIN_WINDOW
 from visitlens.functions.columns import quality_band
 from visitlens.operators import features as feats
-from visitlens.operators import metrics
+from visitlens.operators import metrics, ranking
 from visitlens.operators.labels import return_buyer_counts, return_buyer_labels
 from visitlens.plans.products import top_products_of
 from visitlens.plans.traffic import conversion_rate_of
@@ -179,7 +179,9 @@ def test_auc_on_one_class_is_null(spark):
     assert row["roc_auc"] is None and row["model_quality"] == "poor"
 
 
-def test_ranks_are_a_permutation_under_heavy_ties(spark):
+@pytest.mark.parametrize("one_task_rows", [0, 1_000_000])
+def test_ranks_are_a_permutation_under_heavy_ties(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
     # Made-up scores: a third of the rows share one score.
     rows = [(i, 0.5 if i % 3 == 0 else i / 1000.0, i % 2) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, score double, label long").withColumn("g", F.lit(1))
@@ -188,3 +190,25 @@ def test_ranks_are_a_permutation_under_heavy_ties(spark):
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     by_rank = ranked.sort_values("rank")["id"].tolist()
     assert by_rank == [r[0] for r in expected]
+
+
+@pytest.mark.parametrize("one_task_rows", [0, 1_000_000])
+def test_spread_and_single_task_paths_agree(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+    # Made-up scores over three groups, with ties inside each.
+    rows = [(g, i, round((i * 7919 % 1000) / 1000.0, 2), (i * 31) % 5 == 0) for g in "abc" for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, id long, score double, label boolean").withColumn(
+        "label", F.col("label").cast("long"))
+    pdf = df.toPandas()
+    for g, part in pdf.groupby("g"):
+        pos = part[part.label == 1].score.to_numpy()
+        neg = part[part.label == 0].score.to_numpy()
+        wins = sum((p > neg).sum() + 0.5 * (p == neg).sum() for p in pos)
+        expected = wins / (len(pos) * len(neg))
+        got = metrics.auc_table(df, ["g"]).where(F.col("g") == g).first()["roc_auc"]
+        assert got == pytest.approx(expected, rel=1e-12)
+    roc = metrics.roc_points(df, ["g"]).toPandas()
+    for _, r in roc.iterrows():
+        part = pdf[pdf.g == r["g"]]
+        hit = part[part.score >= r["threshold"]]
+        assert (r["tp"], r["fp"]) == (int(hit.label.sum()), int((1 - hit.label).sum()))

@@ -1,7 +1,10 @@
 """Exact ranks and running totals without a global window.
 
 `Window.orderBy` with no partition key moves every row into one task. These
-operators keep the result exact while spreading the work:
+operators keep the result exact while spreading the work. Both first write
+their input to the shared folder and measure the largest group; a group of at
+most `ONE_TASK_ROWS` rows is handled by a window partitioned by the group
+(one task per group, bounded), larger groups as follows:
 
 * `row_numbers` range-partitions on the full sort key (ties on the leading
   column are split by the later columns, so one heavily tied score does not
@@ -10,9 +13,9 @@ operators keep the result exact while spreading the work:
   row counts of the earlier partitions. The offsets table has at most one row
   per (partition, group) pair, so broadcasting it is bounded by the partition
   count, not by the data.
-* `running_totals` buckets an ordered numeric key on approximate quantiles,
-  runs the window inside each bucket, and adds bucket offsets from the small
-  table of bucket totals. Use it on keys that are already distinct per group
+* `running_totals` checkpoints its input, buckets an ordered numeric key on
+  approximate quantiles, runs the window inside each bucket, and adds bucket
+  offsets from the small table of bucket totals. Use it on keys that are already distinct per group
   (for example one row per distinct score), where a bucket holds at most one
   key value's row.
 """
@@ -26,6 +29,15 @@ from visitlens.session import checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
+# A group with at most this many rows is ordered inside one task: a per-group
+# window is exact and cheaper than spreading it. Sizes are measured first.
+ONE_TASK_ROWS = 1_000_000
+
+
+def _largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
 
 def row_numbers(
     df: DataFrame,
@@ -42,6 +54,10 @@ def row_numbers(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
+    df = checkpoint(df)
+    if _largest_group(df, group_cols) <= ONE_TASK_ROWS:
+        in_group = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(rank_col, F.row_number().over(in_group).cast("long"))
     # Range bounds are sampled, so two evaluations could split rows differently;
     # a reliable checkpoint fixes the partitions (and survives lost executors).
     sorted_parts = checkpoint(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
@@ -79,7 +95,15 @@ def running_totals(
     key = F.col(order_col).cast("double")
     key = -key if descending else key
     probs = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("_key", key)
+    # The input feeds three branches (bounds, bucket totals, rows); writing it
+    # once keeps its upstream (scans, joins, aggregation) from running three times.
+    keyed = checkpoint(df.withColumn("_key", key))
+    if _largest_group(keyed, group_cols) <= ONE_TASK_ROWS:
+        earlier = Window.partitionBy(*group_cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+        out = keyed
+        for v in value_cols:
+            out = out.withColumn(f"{prefix}{v}", F.coalesce(F.sum(v).over(earlier), F.lit(0)).cast("long"))
+        return out.drop("_key")
     # The bounds table is small (one array per group) and is read by two branches;
     # checkpointing it keeps both on the same bucket edges.
     bounds = checkpoint(keyed.groupBy(*group_cols).agg(

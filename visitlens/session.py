@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 STORE_KEY = "visitlens.store.dir"
+# Bumped when the layout of stored models, stream state or written tables changes,
+# so a new release never restarts from state written by an incompatible one.
+STORE_LAYOUT = "layout1"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -31,10 +34,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def store_dir(spark: SparkSession) -> str:
     """Root of the model store and of written result tables."""
-    path = spark.conf.get(STORE_KEY, None)
-    if path:
-        return path
-    return os.path.join(work_dir(spark), "visitlens_store")
+    path = spark.conf.get(STORE_KEY, None) or os.path.join(work_dir(spark), "visitlens_store")
+    return os.path.join(path, STORE_LAYOUT)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
