@@ -54,3 +54,27 @@ def test_streams_over_many_files_and_a_restart(spark, sf_dir, duck):
     labels = rows_of_spark(streams.stream_return_buyer_labels(spark, folder))
     assert same_rows(daily, rows_of_duck(duck, streams.STREAM_DAILY_SUMMARY_SQL)) is None
     assert same_rows(labels, rows_of_duck(duck, streams.STREAM_RETURN_BUYER_LABELS_SQL)) is None
+
+
+def test_stream_scores_equal_batch_scores_of_latest_exports(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from visitlens.functions.columns import has_hits, is_first_visit, session_id, session_progress
+    from visitlens.operators.features import extended_columns
+    from visitlens.operators.merge import latest_exports
+    from visitlens.operators.models import class1_probability
+    from visitlens.plans.modeling import EXTENDED, _stored
+    from visitlens.sources.tables import read_intraday
+
+    streamed = {(r["unique_session_id"], r["date"]): (r["latest_ecommerce_progress"], r["prob"])
+                for r in streams.stream_score_new_visitors(spark, sf_dir).collect()}
+    latest = latest_exports(read_intraday(spark, sf_dir)).where(
+        F.coalesce(is_first_visit(), F.lit(False)) & has_hits())
+    rows = latest.select("date", session_id("-").alias("unique_session_id"),
+                         session_progress().alias("latest_ecommerce_progress"), *extended_columns())
+    batch = class1_probability(_stored(spark, sf_dir, EXTENDED), rows, "prob").collect()
+    expected = {(r["unique_session_id"], r["date"]): (r["latest_ecommerce_progress"], r["prob"]) for r in batch}
+    assert streamed.keys() == expected.keys()
+    for key, (progress, prob) in expected.items():
+        assert streamed[key][0] == progress
+        assert streamed[key][1] == pytest.approx(prob, rel=1e-12)
