@@ -17,7 +17,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +60,24 @@ def require_two_classes(rows: DataFrame, label: str = LABEL) -> tuple[int, int]:
     return n, pos
 
 
+# All-numeric designs up to this width are fitted by IRLS (exact Newton steps,
+# one pass over the data each); wider one-hot designs by L-BFGS.
+IRLS_MAX_FEATURES = 20
+GLM_MEAN = "_glm_mean"
+
+
 def logistic_stages(features: list[str], label: str, reg: float = 0.0) -> list:
     numeric, categorical = split_features(features)
+    if not categorical and len(numeric) <= IRLS_MAX_FEATURES:
+        glm = GeneralizedLinearRegression(
+            featuresCol="features", labelCol=label, predictionCol=GLM_MEAN, family="binomial",
+            link="logit", regParam=reg, maxIter=50, tol=1e-12,
+        )
+        return encoder_stages(numeric, categorical) + [glm]
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, predictionCol="prediction",
         probabilityCol="probability", family="binomial", regParam=reg,
-        maxIter=200, tol=1e-10, standardization=True,
+        maxIter=100, standardization=True,
     )
     return encoder_stages(numeric, categorical) + [lr]
 
@@ -136,7 +152,10 @@ def class1_probability(model, rows: DataFrame, prob_col: str = PROB) -> DataFram
     if isinstance(model, BoostedTreesModel):
         return model.transform(rows, prob_col)
     scored = model.transform(rows)
-    scored = scored.withColumn(prob_col, vector_to_array("probability")[1])
+    if isinstance(model.stages[-1], GeneralizedLinearRegressionModel):
+        scored = scored.withColumn(prob_col, F.col(GLM_MEAN))
+    else:
+        scored = scored.withColumn(prob_col, vector_to_array("probability")[1])
     helper = [c for c in scored.columns if c not in rows.columns and c != prob_col]
     return scored.drop(*helper)
 

@@ -13,17 +13,18 @@ most `ONE_TASK_ROWS` rows is handled by a window partitioned by the group
   row counts of the earlier partitions. The offsets table has at most one row
   per (partition, group) pair, so broadcasting it is bounded by the partition
   count, not by the data.
-* `running_totals` checkpoints its input, buckets an ordered numeric key on
-  approximate quantiles, runs the window inside each bucket, and adds bucket
-  offsets from the small table of bucket totals. Use it on keys that are already distinct per group
-  (for example one row per distinct score), where a bucket holds at most one
-  key value's row.
+* `running_totals` range-partitions the same way, checkpoints, takes running
+  sums inside each sorted partition (`mapInPandas`, carrying sums across
+  Arrow batches), and adds per-partition offsets from the small table of
+  partition sums.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitlens.session import checkpoint
 
@@ -34,9 +35,22 @@ _LOW_BITS = (1 << 33) - 1
 ONE_TASK_ROWS = 1_000_000
 
 
-def _largest_group(df: DataFrame, group_cols: list[str]) -> int:
-    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
+def _group_sizes(df: DataFrame, group_cols: list[str]) -> tuple[int, int]:
+    """(rows in the largest group, all rows), from one small aggregation."""
+    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.max("_n"), F.sum("_n")
+    ).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def _partition_count(df: DataFrame, total: int, requested: int | None) -> int:
+    """Range partitions: the shuffle setting, or more so that each holds under ONE_TASK_ROWS."""
+    if requested:
+        return requested
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if ONE_TASK_ROWS <= 0:
+        return configured
+    return max(configured, 4 * -(-total // ONE_TASK_ROWS))
 
 
 def row_numbers(
@@ -51,11 +65,11 @@ def row_numbers(
     `order_cols` must make the order total within a group (end with unique keys),
     so the numbering is deterministic under recomputation.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
     df = checkpoint(df)
-    if _largest_group(df, group_cols) <= ONE_TASK_ROWS:
+    largest, total = _group_sizes(df, group_cols)
+    n = _partition_count(df, total, num_partitions)
+    if largest <= ONE_TASK_ROWS:
         in_group = Window.partitionBy(*group_cols).orderBy(*order_cols)
         return df.withColumn(rank_col, F.row_number().over(in_group).cast("long"))
     # Range bounds are sampled, so two evaluations could split rows differently;
@@ -84,8 +98,8 @@ def running_totals(
     order_col: str,
     value_cols: list[str],
     descending: bool = True,
-    buckets: int = 256,
     prefix: str = "before_",
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add `before_<v>`: the sum of `v` over rows earlier in the order within the group.
 
@@ -94,42 +108,55 @@ def running_totals(
     """
     key = F.col(order_col).cast("double")
     key = -key if descending else key
-    probs = [i / buckets for i in range(1, buckets)]
-    # The input feeds three branches (bounds, bucket totals, rows); writing it
-    # once keeps its upstream (scans, joins, aggregation) from running three times.
+    # The input feeds several branches; writing it once keeps its upstream
+    # (scans, joins, aggregation) from running more than once.
     keyed = checkpoint(df.withColumn("_key", key))
-    if _largest_group(keyed, group_cols) <= ONE_TASK_ROWS:
+    largest, total = _group_sizes(keyed, group_cols)
+    if largest <= ONE_TASK_ROWS:
         earlier = Window.partitionBy(*group_cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
         out = keyed
         for v in value_cols:
             out = out.withColumn(f"{prefix}{v}", F.coalesce(F.sum(v).over(earlier), F.lit(0)).cast("long"))
         return out.drop("_key")
-    # The bounds table is small (one array per group) and is read by two branches;
-    # checkpointing it keeps both on the same bucket edges.
-    bounds = checkpoint(keyed.groupBy(*group_cols).agg(
-        F.percentile_approx("_key", probs, 10000).alias("_bounds")
-    ))
-    bucketed = keyed.join(F.broadcast(bounds), group_cols).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))
-    ).drop("_bounds")
-    totals = bucketed.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(v).alias(f"_t_{v}") for v in value_cols]
-    )
-    earlier_buckets = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    n = _partition_count(keyed, total, num_partitions)
+    keys = [F.col(c).asc() for c in group_cols] + [F.col("_key").asc()]
+    parts = checkpoint(keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)).withColumn(
+        "_part", F.spark_partition_id()
     )
-    offsets = totals.select(
-        *group_cols, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{v}").over(earlier_buckets), F.lit(0)).alias(f"_o_{v}")
-          for v in value_cols],
+    within = parts.mapInPandas(
+        _exclusive_cumsum(group_cols, value_cols),
+        T.StructType(parts.schema.fields + [T.StructField(f"_w_{v}", T.LongType()) for v in value_cols]),
     )
-    within = Window.partitionBy(*group_cols, "_bucket").orderBy("_key").rowsBetween(
+    sums = parts.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(f"_s_{v}") for v in value_cols])
+    earlier_parts = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    out = bucketed.join(F.broadcast(offsets), [*group_cols, "_bucket"])
+    offsets = sums.select(
+        "_part", *group_cols,
+        *[F.coalesce(F.sum(f"_s_{v}").over(earlier_parts), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+    )
+    out = within.join(F.broadcast(offsets), ["_part", *group_cols])
     for v in value_cols:
-        out = out.withColumn(
-            f"{prefix}{v}",
-            (F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0))).cast("long"),
-        )
-    return out.drop("_key", "_bucket", *[f"_o_{v}" for v in value_cols])
+        out = out.withColumn(f"{prefix}{v}", (F.col(f"_o_{v}") + F.col(f"_w_{v}")).cast("long"))
+    return out.drop("_key", "_part", *[f"_o_{v}" for v in value_cols], *[f"_w_{v}" for v in value_cols])
+
+
+def _exclusive_cumsum(group_cols: list[str], value_cols: list[str]):
+    """Per sorted partition: sum of each value over the earlier rows of the same group."""
+
+    def run(batches):
+        carry: dict = {}
+        for pdf in batches:
+            key = pd.Series(list(pdf[group_cols].itertuples(index=False, name=None)),
+                            index=pdf.index, dtype=object)
+            out = {}
+            for v in value_cols:
+                values = pdf[v].fillna(0).astype("int64")
+                before = values.groupby(key, sort=False).cumsum() - values
+                start = key.map(lambda k, v=v: carry.get((k, v), 0)).astype("int64")
+                out[f"_w_{v}"] = (before + start).astype("int64")
+                for k, total in values.groupby(key, sort=False).sum().items():
+                    carry[(k, v)] = carry.get((k, v), 0) + int(total)
+            yield pdf.assign(**out)
+
+    return run
