@@ -1,4 +1,4 @@
-"""Model jobs against brute-force references, and the properties stored models must keep."""
+"""Model jobs against brute-force computations, and the properties stored models must keep."""
 
 from __future__ import annotations
 

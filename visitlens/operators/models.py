@@ -15,7 +15,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     GeneralizedLinearRegression,
@@ -32,7 +31,6 @@ from visitlens.operators.features import CATEGORICAL_FEATURES
 
 SUPPORTED_TYPES = ("logistic_reg", "boosted_tree_classifier", "linear_reg", "dnn_classifier",
                    "automl_classifier")
-CLASSIFIER_TYPES = ("logistic_reg", "boosted_tree_classifier", "dnn_classifier", "automl_classifier")
 PROB = "prob"
 
 
@@ -185,7 +183,3 @@ def decision_tree_stages(features: list[str], label: str, depth: int = 6, seed:
         featuresCol="features", labelCol=label, maxDepth=depth, seed=seed,
     )]
 
-
-def basic_assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
-

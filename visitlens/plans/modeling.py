@@ -1,8 +1,8 @@
 """Train, store, evaluate and apply the purchase models.
 
-Three models follow the lab this project rebuilds: a two-feature logistic
-model, a nine-feature logistic model, and boosted trees on the nine features
-(L2 0.1, 8 parallel trees, depth 10). Training rows are first visits of
+Three models predict whether a first-time visitor buys on a later visit: a
+two-feature logistic model, a nine-feature logistic model, and boosted trees
+on the nine features (L2 0.1, 8 parallel trees, depth 10). Training rows are first visits of
 20160801-20170430, evaluation rows 20170501-20170630 and scoring rows
 20170701-20170801; labels always look at the whole table.
 

@@ -17,7 +17,7 @@ from visitlens.operators.labels import attach_label
 from visitlens.plans.sql_parts import SCORED_CTE_SQL
 from visitlens.sources.tables import read_scores, read_sessions
 
-REFERENCE_MODELS = ("visitor_logit_basic", "visitor_logit_ext", "visitor_gbt")
+COMPARED_MODELS = ("visitor_logit_basic", "visitor_logit_ext", "visitor_gbt")
 LIFT_FRACTIONS = (0.01, 0.06, 0.10, 1.00)
 TIES = ["fullVisitorId", "visitId"]
 KEY = ["model_name", "fullVisitorId", "visitId"]
@@ -124,7 +124,7 @@ FROM j ORDER BY position
 
 
 def compare_models(spark: SparkSession, table_dir: str,
-                   models: tuple[str, ...] = REFERENCE_MODELS) -> DataFrame:
+                   models: tuple[str, ...] = COMPARED_MODELS) -> DataFrame:
     """The models' evaluation AUC in the given order, with each one's gain over the one before."""
     auc = score_auc(spark, table_dir).select("model_name", "roc_auc")
     order = spark.createDataFrame(
