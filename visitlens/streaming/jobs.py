@@ -7,9 +7,11 @@ replays a batch rewrites the same output. The job functions run the stream to
 the end of the available input (`availableNow`) and return the result table;
 run again with the same checkpoint they process only new files.
 
-Result tables are small (one row, one row per date or the product catalogue)
-and rewritten whole, or are append logs partitioned by batch id that are merged
-on read (labels, scores), so no batch rewrites a table that grows with visitors.
+Result tables are either small and rewritten whole (the product catalogue's
+top list) or append logs partitioned by batch id that are merged on read
+(counts, daily deltas, labels, scores), so no batch rewrites a table that
+grows with the data. Keys are counted with streaming aggregations, which
+combine rows map-side, rather than streaming de-duplication.
 """
 
 from __future__ import annotations
@@ -89,14 +91,34 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+# --- first sightings -------------------------------------------------------------------------
+
+def first_seen(keyed: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Streaming aggregation per key with the batch time of its first and latest sighting.
+
+    A streaming aggregation combines rows inside each map task before the
+    shuffle, so a key holding a large share of rows (a busy visitor, a row
+    repeated many times) costs one row per task, unlike streaming
+    de-duplication, which ships every row to the key's task. In update mode a
+    batch emits the keys it touched; those first seen in this batch have equal
+    first and latest times (the batch time is fixed per batch, also on replay).
+    """
+    stamped = keyed.withColumn("_now", F.current_timestamp())
+    return stamped.groupBy(*key_cols).agg(F.min("_now").alias("_first"), F.max("_now").alias("_last"))
+
+
+def _new_keys(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("_first") == F.col("_last")).drop("_first", "_last")
+
+
 # --- conversion rate -----------------------------------------------------------------------
 
 def stream_conversion_rate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Visitor conversion kept current: each visitor, and each purchasing visitor, counted once.
 
     Every row yields a visitor key and, when its transactions is not NULL, a
-    purchaser key; the state store de-duplicates keys across batches and one
-    global count follows.
+    purchaser key. Each batch appends the count of keys it saw for the first
+    time to a log; the result sums the log.
     """
     home = stream_home(spark, table_dir, "stream_conversion_rate")
     rows = stream_table(spark, table_dir, "web_sessions")
@@ -104,14 +126,23 @@ def stream_conversion_rate(spark: SparkSession, table_dir: str) -> DataFrame:
         F.concat(F.lit("v:"), "fullVisitorId"),
         F.when(F.col("totals.transactions").isNotNull(), F.concat(F.lit("p:"), "fullVisitorId")),
     ))).alias("key"))
-    counts = keys.dropDuplicates(["key"]).groupBy().agg(
-        F.count_if(F.col("key").startswith("v:")).alias("total_visitors"),
-        F.count_if(F.col("key").startswith("p:")).alias("total_purchasers"),
+    log = os.path.join(home, "count_log")
+    append = _append_log(log)
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        delta = _new_keys(batch).agg(
+            F.count_if(F.col("key").startswith("v:")).alias("visitors"),
+            F.count_if(F.col("key").startswith("p:")).alias("purchasers"),
+        )
+        append(delta, batch_id)
+
+    _run(first_seen(keys, ["key"]).writeStream.outputMode("update").foreachBatch(count_new), home)
+    table = _read_or_empty(spark, log, "visitors long, purchasers long")
+    totals = table.agg(
+        F.coalesce(F.sum("visitors"), F.lit(0)).cast("long").alias("total_visitors"),
+        F.coalesce(F.sum("purchasers"), F.lit(0)).cast("long").alias("total_purchasers"),
     )
-    result = os.path.join(home, "result")
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), home)
-    table = _read_or_empty(spark, result, "total_visitors long, total_purchasers long")
-    return table.select(
+    return totals.select(
         "total_visitors", "total_purchasers",
         F.try_divide(F.col("total_purchasers").cast("double"), F.col("total_visitors").cast("double"))
         .alias("conversion_rate"),
@@ -126,28 +157,40 @@ def row_fingerprint(columns: list[str]) -> F.Column:
 
 
 def stream_daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per-date sessions, bounces, transactions and revenue, exact repeats dropped across batches."""
+    """Per-date sessions, bounces, transactions and revenue, exact repeats dropped across batches.
+
+    Distinct rows are keyed by a fingerprint of the whole row; each batch adds
+    the rows it saw for the first time to per-date deltas in a log, and the
+    result sums the log per date.
+    """
     home = stream_home(spark, table_dir, "stream_daily_summary")
     rows = stream_table(spark, table_dir, "web_sessions")
-    distinct_rows = rows.withColumn("_row", row_fingerprint(rows.columns)).select(
-        "_row", "date",
+    keyed = rows.select(
+        row_fingerprint(rows.columns).alias("_row"), "date",
         F.col("totals.bounces").alias("bounces"),
         F.col("totals.transactions").alias("transactions"),
         F.col("totals.transactionRevenue").alias("revenue"),
-    ).dropDuplicates(["_row"])
-    daily = distinct_rows.groupBy("date").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.coalesce(F.col("bounces") == 1, F.lit(False))).cast("long").alias("bounces"),
-        F.sum("transactions").alias("transactions"),
-        F.sum("revenue").alias("revenue"),
     )
-    result = os.path.join(home, "result")
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), home)
-    table = _read_or_empty(spark, result, "date string, sessions long, bounces long, transactions long, revenue long")
-    return table.select(
-        "date", "sessions", "bounces",
-        F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
-        (F.coalesce("revenue", F.lit(0)).cast("double") / F.lit(1000000.0)).alias("revenue"),
+    log = os.path.join(home, "daily_log")
+    append = _append_log(log)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        delta = _new_keys(batch).groupBy("date").agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.coalesce(F.col("bounces") == 1, F.lit(False))).cast("long").alias("bounces"),
+            F.sum("transactions").alias("transactions"),
+            F.sum("revenue").alias("revenue"),
+        )
+        append(delta, batch_id)
+
+    distinct_rows = first_seen(keyed, ["_row", "date", "bounces", "transactions", "revenue"])
+    _run(distinct_rows.writeStream.outputMode("update").foreachBatch(add_new), home)
+    table = _read_or_empty(spark, log, "date string, sessions long, bounces long, transactions long, revenue long")
+    return table.groupBy("date").agg(
+        F.sum("sessions").cast("long").alias("sessions"),
+        F.sum("bounces").cast("long").alias("bounces"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).cast("long").alias("transactions"),
+        (F.coalesce(F.sum("revenue"), F.lit(0)).cast("double") / F.lit(1000000.0)).alias("revenue"),
     )
 
 
