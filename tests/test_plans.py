@@ -58,3 +58,8 @@ def _unpartitioned_windows(text: str) -> list[str]:
 def test_no_window_over_one_partition(spark, sf_dir, name):
     job = {**REPORTS, **SCORE_REPORTS}[name][0]
     assert _unpartitioned_windows(plan_text(job(spark, sf_dir))) == []
+
+
+def test_landing_pages_read_two_hit_leaves(spark, sf_dir):
+    (scan,) = scans(plan_text(traffic.landing_pages_top(spark, sf_dir)))
+    assert "hits:array<struct<hitNumber:bigint,page:struct<pagePath:string>>>" in scan

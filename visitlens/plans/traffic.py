@@ -537,15 +537,14 @@ FROM landing GROUP BY 1 ORDER BY sessions DESC, pagePath ASC NULLS FIRST LIMIT 2
 def landing_pages_top(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:
     """The k landing pages (path of the lowest-numbered hit) that start the most sessions."""
     sessions = read_sessions(spark, table_dir)
-    first_hit = F.array_min(
-        F.transform(
-            "hits",
-            lambda h, i: F.struct(
-                h["hitNumber"].alias("n"), i.alias("i"), h["page"]["pagePath"].alias("path")
-            ),
-        )
-    )
-    rows = sessions.where(F.coalesce(F.size("hits") > 0, F.lit(False))).select(
+    numbers = F.col("hits.hitNumber")
+    # Two leaf arrays and the hit position (ties go to the earlier hit), so the
+    # scan reads hitNumber and pagePath only, not whole hits.
+    position = F.sequence(F.lit(0), F.size(numbers) - 1)
+    first_hit = F.array_min(F.arrays_zip(
+        numbers.alias("n"), position.alias("i"), F.col("hits.page.pagePath").alias("path")
+    ))
+    rows = sessions.where(F.coalesce(F.size(numbers) > 0, F.lit(False))).select(
         first_hit["path"].alias("pagePath"),
         F.coalesce(F.col("totals.bounces") == 1, F.lit(False)).cast("int").alias("bounced"),
         F.coalesce(_bought(), F.lit(False)).cast("int").alias("bought"),
