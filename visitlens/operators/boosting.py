@@ -108,16 +108,17 @@ class BoostedTreesModel:
         return out.drop(*helper)
 
     def save(self, path: str) -> None:
-        self.encoder.write().overwrite().save(os.path.join(path, "encoder"))
+        """Write into a new folder `path` (it must not exist yet)."""
+        self.encoder.write().save(os.path.join(path, "encoder"))
         for r, forest in enumerate(self.forests):
-            forest.write().overwrite().save(os.path.join(path, f"forest_{r}"))
+            forest.write().save(os.path.join(path, f"forest_{r}"))
         session = _active_session()
         session.createDataFrame(self.leaves.entries, "round int, tree int, leaf int, value double") \
-            .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "leaves"))
+            .coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "leaves"))
         meta = {"base_margin": self.base_margin, "options": self.options,
                 "rounds": self.leaves.rounds, "trees": self.leaves.trees}
         session.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(os.path.join(path, "meta"))
+            .write.mode("errorifexists").text(os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, path: str) -> BoostedTreesModel:

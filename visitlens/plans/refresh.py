@@ -32,13 +32,8 @@ def label_log_path(spark: SparkSession, table_dir: str) -> str:
 
 
 def _write_run(labels: DataFrame, path: str, run: str) -> None:
-    (
-        labels.withColumn("run", F.lit(run))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(path)
-    )
+    """Append a run's labels; repeating a run adds equal rows, which the maximum ignores."""
+    labels.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
 
 
 def current_labels(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Named, replaceable models under a dataset namespace.
 
 A model is saved under `<store>/models/<namespace>/<name>`; saving again under
-the same name replaces it, and later jobs load it by name. The namespace is
+the same name replaces it for every later load (as a newer version; nothing is
+deleted), and later jobs load it by name. The namespace is
 derived from the table folder the model was trained on, so models trained on
 different datasets never shadow each other. The store lives in the shared
 folder (`visitlens.store.dir`, else under `spark.checkpoint.dir`), reachable
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from visitlens.operators.boosting import BoostedTreesModel
 from visitlens.session import store_dir
+from visitlens.sources.versions import commit_version, latest_version, new_version, version_path
 
 PIPELINE = "pipeline"
 BOOSTED = "boosted_trees"
@@ -31,39 +33,40 @@ def namespace(table_dir: str) -> str:
     return f"{base}_{digest}"
 
 
-def model_path(spark: SparkSession, table_dir: str, name: str) -> str:
-    return os.path.join(store_dir(spark), "models", namespace(table_dir), name)
+def model_root(spark: SparkSession, table_dir: str) -> str:
+    return os.path.join(store_dir(spark), "models", namespace(table_dir))
 
 
 def save_model(spark: SparkSession, table_dir: str, name: str, model) -> str:
-    """Save `model` under `name`, replacing any earlier model of that name."""
-    path = model_path(spark, table_dir, name)
+    """Save `model` under `name`; later loads get it in place of any earlier one.
+
+    Each save is a new version folder, published by a catalog row written last;
+    earlier versions stay in place and are no longer read.
+    """
+    root = model_root(spark, table_dir)
+    version = new_version()
     kind = BOOSTED if isinstance(model, BoostedTreesModel) else PIPELINE
+    path = os.path.join(version_path(os.path.join(root, name), version), kind)
     if kind == BOOSTED:
-        model.save(os.path.join(path, "model"))
+        model.save(path)
     else:
-        model.write().overwrite().save(os.path.join(path, "model"))
-    spark.createDataFrame([(kind,)], "kind string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "kind")
-    )
+        model.write().save(path)
+    commit_version(spark, root, name, f"{version}/{kind}")
     return path
 
 
 def load_model(spark: SparkSession, table_dir: str, name: str):
-    """Load the model stored under `name`; raises FileNotFoundError when there is none."""
-    path = model_path(spark, table_dir, name)
-    try:
-        kind = spark.read.text(os.path.join(path, "kind")).first()[0]
-    except Exception as err:  # the marker is written last, so a missing one means no model
-        raise FileNotFoundError(f"no stored model named {name!r} at {path}") from err
+    """Load the latest model stored under `name`; FileNotFoundError when there is none."""
+    root = model_root(spark, table_dir)
+    latest = latest_version(spark, root, name)
+    if latest is None:
+        raise FileNotFoundError(f"no stored model named {name!r} under {root}")
+    version, kind = latest.split("/")
+    path = os.path.join(version_path(os.path.join(root, name), version), kind)
     if kind == BOOSTED:
-        return BoostedTreesModel.load(os.path.join(path, "model"))
-    return PipelineModel.load(os.path.join(path, "model"))
+        return BoostedTreesModel.load(path)
+    return PipelineModel.load(path)
 
 
 def has_model(spark: SparkSession, table_dir: str, name: str) -> bool:
-    try:
-        load_kind = spark.read.text(os.path.join(model_path(spark, table_dir, name), "kind"))
-        return load_kind.first() is not None
-    except Exception:
-        return False
+    return latest_version(spark, model_root(spark, table_dir), name) is not None

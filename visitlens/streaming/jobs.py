@@ -7,10 +7,9 @@ replays a batch rewrites the same output. The job functions run the stream to
 the end of the available input (`availableNow`) and return the result table;
 run again with the same checkpoint they process only new files.
 
-Result tables are either small and rewritten whole (the product catalogue's
-top list) or append logs partitioned by batch id that are merged on read
-(counts, daily deltas, labels, scores), so no batch rewrites a table that
-grows with the data. Keys are counted with streaming aggregations, which
+Results are append-only logs tagged with the batch id and an attempt id and
+merged on read (counts, daily deltas, labels, scores, the latest top list), so
+no batch deletes or rewrites earlier output and a replayed batch is read once. Keys are counted with streaming aggregations, which
 combine rows map-side, rather than streaming de-duplication.
 """
 
@@ -35,6 +34,7 @@ from visitlens.operators.features import extended_columns
 from visitlens.operators.merge import SESSION_KEY
 from visitlens.sources.model_store import namespace
 from visitlens.sources.tables import SCHEMAS, table_path
+from visitlens.sources.versions import append_batch, one_attempt_per_batch
 from visitlens.session import store_dir
 
 FILES_PER_BATCH = 1
@@ -62,28 +62,24 @@ def _run(query_writer, home: str) -> None:
     query.awaitTermination()
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _append_log(path: str):
-    """Write a batch into its own batch-id partition; replaying the batch replaces it."""
+    """Append a batch to a log, tagged with its batch id and a fresh attempt id.
+
+    Nothing is deleted: a replayed batch writes a second attempt, and
+    `_read_log` keeps only the latest attempt of each batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        append_batch(batch, path, batch_id)
 
     return write
 
 
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    log = _read_or_empty(spark, path, f"{schema}, batch_id long, attempt string")
+    return one_attempt_per_batch(log)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -137,7 +133,7 @@ def stream_conversion_rate(spark: SparkSession, table_dir: str) -> DataFrame:
         append(delta, batch_id)
 
     _run(first_seen(keys, ["key"]).writeStream.outputMode("update").foreachBatch(count_new), home)
-    table = _read_or_empty(spark, log, "visitors long, purchasers long")
+    table = _read_log(spark, log, "visitors long, purchasers long")
     totals = table.agg(
         F.coalesce(F.sum("visitors"), F.lit(0)).cast("long").alias("total_visitors"),
         F.coalesce(F.sum("purchasers"), F.lit(0)).cast("long").alias("total_purchasers"),
@@ -185,7 +181,7 @@ def stream_daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
     distinct_rows = first_seen(keyed, ["_row", "date", "bounces", "transactions", "revenue"])
     _run(distinct_rows.writeStream.outputMode("update").foreachBatch(add_new), home)
-    table = _read_or_empty(spark, log, "date string, sessions long, bounces long, transactions long, revenue long")
+    table = _read_log(spark, log, "date string, sessions long, bounces long, transactions long, revenue long")
     return table.groupBy("date").agg(
         F.sum("sessions").cast("long").alias("sessions"),
         F.sum("bounces").cast("long").alias("bounces"),
@@ -211,7 +207,7 @@ def stream_return_buyer_labels(spark: SparkSession, table_dir: str) -> DataFrame
     )
     log = os.path.join(home, "label_log")
     _run(labels.writeStream.outputMode("update").foreachBatch(_append_log(log)), home)
-    table = _read_or_empty(spark, log, f"fullVisitorId string, {LABEL} long, labelled_on string")
+    table = _read_log(spark, log, f"fullVisitorId string, {LABEL} long, labelled_on string")
     return table.groupBy("fullVisitorId").agg(
         F.max(LABEL).cast("long").alias(LABEL), F.min("labelled_on").alias("labelled_on")
     )
@@ -238,11 +234,14 @@ def stream_top_products(spark: SparkSession, table_dir: str, k: int = 5) -> Data
             .limit(k)
         )
 
-    result = os.path.join(home, "result")
-    write = _overwrite(result)
+    result = os.path.join(home, "top_log")
+    write = _append_log(result)
     _run(totals.writeStream.outputMode("complete").foreachBatch(lambda b, i: write(top(b), i)), home)
-    table = _read_or_empty(spark, result, "v2ProductName string, v2ProductCategory string, "
-                                          "units_sold long, revenue double")
+    log = _read_log(spark, result, "v2ProductName string, v2ProductCategory string, "
+                                   "units_sold long, revenue double")
+    # complete mode: the latest batch's list is the whole current answer
+    latest = log.agg(F.max("batch_id").alias("batch_id"))
+    table = log.join(F.broadcast(latest), "batch_id", "left_semi").drop("batch_id", "attempt")
     return table.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("v2ProductName"),
                          F.asc_nulls_first("v2ProductCategory"))
 
@@ -285,7 +284,7 @@ def stream_score_new_visitors(spark: SparkSession, table_dir: str) -> DataFrame:
         _append_log(os.path.join(home, "score_log"))(out.unionByName(ineligible), batch_id)
 
     _run(exports.writeStream.foreachBatch(score), home)
-    log = _read_or_empty(spark, os.path.join(home, "score_log"),
+    log = _read_log(spark, os.path.join(home, "score_log"),
                          "fullVisitorId string, visitId long, date string, exported_at timestamp, "
                          "eligible boolean, unique_session_id string, latest_ecommerce_progress long, "
                          "prob double")
