@@ -13,6 +13,7 @@ attempt per batch, so a replayed batch neither deletes nor double counts.
 from __future__ import annotations
 
 import os
+import threading
 import time
 import uuid
 
@@ -21,10 +22,21 @@ from pyspark.sql import functions as F
 
 CATALOG = "_catalog"
 
+_clock = threading.Lock()
+_last_ns = 0
+
 
 def new_version() -> str:
-    """Sortable, unique version id: milliseconds since 1970 and a random suffix."""
-    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    """Sortable, unique version id: nanoseconds since 1970 and a random suffix.
+
+    Ids made by one process strictly increase, even within one clock tick, so a
+    later save always sorts after an earlier one.
+    """
+    global _last_ns
+    with _clock:
+        _last_ns = max(time.time_ns(), _last_ns + 1)
+        stamp = _last_ns
+    return f"{stamp:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(root: str, version: str) -> str:
