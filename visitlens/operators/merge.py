@@ -1,14 +1,15 @@
 """Merge intraday re-exports into the daily session table.
 
 Daily rows win. A session key (fullVisitorId, visitId, date) that has no daily
-row takes its latest intraday export by `exported_at`. Exports of one key are
-few (one to three), so the latest is picked with a window partitioned by the
-full key: no key is large, even for a visitor with many sessions.
+row takes its latest intraday export by `exported_at`. The latest export is
+picked with an aggregation (`max_by`) rather than a window, so each map task
+first keeps one row per key: a key exported many times over costs one row per
+task in the shuffle, not all of its copies in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SESSION_KEY = ["fullVisitorId", "visitId", "date"]
@@ -16,11 +17,12 @@ SESSION_KEY = ["fullVisitorId", "visitId", "date"]
 
 def latest_exports(intraday: DataFrame) -> DataFrame:
     """One row per session key: its latest export (exported_at kept)."""
-    latest_first = Window.partitionBy(*SESSION_KEY).orderBy(F.desc("exported_at"))
+    rest = [c for c in intraday.columns if c not in SESSION_KEY]
     return (
-        intraday.withColumn("_n", F.row_number().over(latest_first))
-        .where(F.col("_n") == 1)
-        .drop("_n")
+        intraday.groupBy(*SESSION_KEY)
+        .agg(F.max_by(F.struct(*rest), "exported_at").alias("_latest"))
+        .select(*SESSION_KEY, "_latest.*")
+        .select(*intraday.columns)
     )
 
 
