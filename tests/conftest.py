@@ -32,8 +32,6 @@ def spark():
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
     session.conf.set("visitlens.store.dir", os.path.join(work, "store"))
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -3,7 +3,9 @@
 Jobs write models, checkpoints and output tables under the folder named by
 `spark.checkpoint.dir`, which a cluster points at shared storage. Only when a
 session has no such setting (a local test run) does the library create a fresh
-local folder and set it.
+local folder, record it under `visitlens.local.work.dir` and make it the
+context's checkpoint folder (`spark.checkpoint.dir` itself cannot be set on a
+running session).
 """
 
 from __future__ import annotations
@@ -14,18 +16,19 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+LOCAL_WORK_KEY = "visitlens.local.work.dir"
 STORE_KEY = "visitlens.store.dir"
 # Bumped when the layout of stored models, stream state or written tables changes,
 # so a new release never restarts from state written by an incompatible one.
-STORE_LAYOUT = "layout2"
+STORE_LAYOUT = "layout3"
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, models and written tables."""
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(LOCAL_WORK_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="visitlens-")
-        spark.conf.set(CHECKPOINT_KEY, path)
+        spark.conf.set(LOCAL_WORK_KEY, path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
