@@ -78,3 +78,28 @@ def test_stream_scores_equal_batch_scores_of_latest_exports(spark, sf_dir):
     for key, (progress, prob) in expected.items():
         assert streamed[key][0] == progress
         assert streamed[key][1] == pytest.approx(prob, rel=1e-12)
+
+
+def test_a_key_exported_many_times_keeps_its_latest_export(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from visitlens.operators.merge import SESSION_KEY, latest_exports
+    from visitlens.sources.tables import read_intraday
+
+    intraday = read_intraday(spark, sf_dir)
+    one = intraday.orderBy(*SESSION_KEY).limit(1)
+    # the same session exported 300 times, each later export with one more pageview
+    copies = one.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(299)))).select(
+        *[c for c in intraday.columns if c not in ("totals", "exported_at")],
+        F.col("totals").withField("pageviews", F.col("id")).alias("totals"),
+        (F.col("exported_at") + F.make_interval(secs=F.col("id"))).alias("exported_at"),
+    ).select(*intraday.columns)
+    many = intraday.unionByName(copies).repartition(8)
+    got = latest_exports(many)
+    assert got.columns == intraday.columns
+    assert got.count() == intraday.select(*SESSION_KEY).distinct().count()
+    key = one.select(*SESSION_KEY).first()
+    row = got.where(
+        (F.col("fullVisitorId") == key[0]) & (F.col("visitId") == key[1]) & (F.col("date") == key[2])
+    ).first()
+    assert row["totals"]["pageviews"] == 299
