@@ -115,8 +115,10 @@ def ranked(scored: DataFrame, group_cols: list[str], tie_cols: list[str],
     """Add `rank` (1-based) by score descending, then `tie_cols` ascending, and `n` per group."""
     order = [F.col(score_col).desc()] + [F.col(c).asc() for c in tie_cols]
     numbered = row_numbers(scored, group_cols, order, "rank")
+    # One row per group; adaptive execution broadcasts it once its measured size
+    # is small (a few models), and keeps a sort-merge join when there are many groups.
     sizes = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    return numbered.join(F.broadcast(sizes), group_cols)
+    return numbered.join(sizes, group_cols)
 
 
 def ceil_share(fraction: float | str, n: F.Column) -> F.Column:
@@ -149,7 +151,7 @@ def lift_table(scored: DataFrame, group_cols: list[str], tie_cols: list[str],
     )
     hits = (
         numbered.where(F.col(label_col) == 1)
-        .join(F.broadcast(cuts.select(*group_cols, "_f", "targeted")), group_cols)
+        .join(cuts.select(*group_cols, "_f", "targeted"), group_cols)
         .where(F.col("rank") <= F.col("targeted"))
         .groupBy(*group_cols, "_f")
         .agg(F.count(F.lit(1)).alias("buyers"))
