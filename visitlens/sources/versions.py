@@ -72,5 +72,7 @@ def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 def one_attempt_per_batch(log: DataFrame) -> DataFrame:
     """Rows of the latest attempt of each batch id (replays wrote earlier attempts too)."""
+    # One row per batch: grows with the stream's lifetime, so adaptive execution
+    # decides from its measured size whether to broadcast it.
     chosen = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    return log.join(chosen, ["batch_id", "attempt"], "left_semi")
