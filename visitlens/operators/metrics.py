@@ -138,15 +138,12 @@ def lift_table(scored: DataFrame, group_cols: list[str], tie_cols: list[str],
                fractions: tuple[float, ...], score_col: str = "score",
                label_col: str = "label") -> DataFrame:
     """Buyer rate, capture and lift of the top slices of each group's ranking."""
-    spark = scored.sparkSession
     numbered = ranked(scored, group_cols, tie_cols, score_col)
     sizes = scored.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum(label_col).cast("long").alias("all_buyers")
     )
-    slices = spark.createDataFrame([(str(f),) for f in fractions], "f string").select(
-        F.col("f").cast("decimal(10,4)").alias("_f")
-    )
-    cuts = sizes.crossJoin(F.broadcast(slices)).withColumn(
+    slices = F.array(*[F.lit(str(f)).cast("decimal(10,4)") for f in fractions])
+    cuts = sizes.withColumn("_f", F.explode(slices)).withColumn(
         "targeted", F.ceil(F.col("_f") * F.col("n").cast("decimal(20,0)")).cast("long")
     )
     hits = (
