@@ -3,14 +3,15 @@
 Each job reads its table as a file stream, keeps its state in the state store
 under a checkpoint in the shared folder, and writes results with
 `foreachBatch` in a way that is idempotent per batch id, so a restart that
-replays a batch rewrites the same output. The job functions run the stream to
+replays a batch yields the same result. The job functions run the stream to
 the end of the available input (`availableNow`) and return the result table;
 run again with the same checkpoint they process only new files.
 
 Results are append-only logs tagged with the batch id and an attempt id and
 merged on read (counts, daily deltas, labels, scores, the latest top list), so
-no batch deletes or rewrites earlier output and a replayed batch is read once. Keys are counted with streaming aggregations, which
-combine rows map-side, rather than streaming de-duplication.
+no batch deletes or rewrites earlier output and a replayed batch is read once.
+Keys are counted with streaming aggregations, which combine rows map-side,
+rather than streaming de-duplication.
 """
 
 from __future__ import annotations
