@@ -72,3 +72,45 @@ def test_progress_is_the_numeric_maximum(spark, generated):
     got = {(r["fullVisitorId"], r["visitId"]): r["latest_ecommerce_progress"]
            for r in checkout_progress(df).collect()}
     assert got == expected
+
+
+def _rows(df):
+    return sorted(map(repr, (tuple(r) for r in df.collect())))
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root
+    from visitlens import TRAIN_WINDOW
+    from visitlens.operators.features import features_extended
+    from visitlens.operators.merge import latest_exports
+    from visitlens.plans.products import top_products_of
+    from visitlens.plans.quality import session_quality_report_of
+    from visitlens.sources.tables import read_intraday, read_sessions
+
+    table_dir = os.path.join(data_root(), "odd")
+    sessions = read_sessions(spark, table_dir)
+    intraday = read_intraday(spark, table_dir)
+    reports = {
+        "labels": lambda s, i: return_buyer_labels(s),
+        "conversion": lambda s, i: conversion_rate_of(s),
+        "progress": lambda s, i: checkout_progress(s),
+        "features": lambda s, i: features_extended(s, TRAIN_WINDOW),
+        "quality": lambda s, i: session_quality_report_of(s),
+        "top_products": lambda s, i: top_products_of(s),
+        "latest_exports": lambda s, i: latest_exports(i).drop("hits"),
+    }
+    base = {name: _rows(job(sessions, intraday)) for name, job in reports.items()}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, shuffle in ((1, "1"), (7, "3"), (23, "16")):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+            s = sessions.repartition(parts, F.rand(parts))
+            i = intraday.repartition(parts, F.rand(parts + 1))
+            for name, job in reports.items():
+                assert _rows(job(s, i)) == base[name], (name, parts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

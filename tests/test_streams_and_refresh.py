@@ -88,18 +88,23 @@ def test_a_key_exported_many_times_keeps_its_latest_export(spark, sf_dir):
 
     intraday = read_intraday(spark, sf_dir)
     one = intraday.orderBy(*SESSION_KEY).limit(1)
-    # the same session exported 300 times, each later export with one more pageview
+    # made up for the test: the same session exported 300 times, each later export with one more pageview
     copies = one.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(299)))).select(
         *[c for c in intraday.columns if c not in ("totals", "exported_at")],
         F.col("totals").withField("pageviews", F.col("id")).alias("totals"),
         (F.col("exported_at") + F.make_interval(secs=F.col("id"))).alias("exported_at"),
     ).select(*intraday.columns)
-    many = intraday.unionByName(copies).repartition(8)
-    got = latest_exports(many)
-    assert got.columns == intraday.columns
-    assert got.count() == intraday.select(*SESSION_KEY).distinct().count()
+    # and once more at the same time as the last export, differing only in pageviews
+    tie = copies.where(F.col("totals.pageviews") == 299).withColumn(
+        "totals", F.col("totals").withField("pageviews", F.lit(1000).cast("long")))
     key = one.select(*SESSION_KEY).first()
-    row = got.where(
-        (F.col("fullVisitorId") == key[0]) & (F.col("visitId") == key[1]) & (F.col("date") == key[2])
-    ).first()
-    assert row["totals"]["pageviews"] == 299
+    for parts in (1, 8):
+        many = intraday.unionByName(copies).unionByName(tie).repartition(parts, F.rand(parts))
+        got = latest_exports(many)
+        assert got.columns == intraday.columns
+        assert got.count() == intraday.select(*SESSION_KEY).distinct().count()
+        row = got.where(
+            (F.col("fullVisitorId") == key[0]) & (F.col("visitId") == key[1]) & (F.col("date") == key[2])
+        ).first()
+        # the latest time wins; among equal times the larger row, whatever the partitioning
+        assert row["totals"]["pageviews"] == 1000

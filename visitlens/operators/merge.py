@@ -2,7 +2,7 @@
 
 Daily rows win. A session key (fullVisitorId, visitId, date) that has no daily
 row takes its latest intraday export by `exported_at`. The latest export is
-picked with an aggregation (`max_by`) rather than a window, so each map task
+picked with an aggregation (a maximum) rather than a window, so each map task
 first keeps one row per key: a key exported many times over costs one row per
 task in the shuffle, not all of its copies in one task.
 """
@@ -17,11 +17,14 @@ SESSION_KEY = ["fullVisitorId", "visitId", "date"]
 
 def latest_exports(intraday: DataFrame) -> DataFrame:
     """One row per session key: its latest export (exported_at kept)."""
-    rest = [c for c in intraday.columns if c not in SESSION_KEY]
+    rest = [c for c in intraday.columns if c not in SESSION_KEY and c != "exported_at"]
+    # The largest (exported_at, row) pair: the latest export, and among exports
+    # with the same time always the same one, so a recomputed task agrees.
+    latest = F.max(F.struct(F.col("exported_at").alias("_at"), F.struct(*rest).alias("_row")))
     return (
         intraday.groupBy(*SESSION_KEY)
-        .agg(F.max_by(F.struct(*rest), "exported_at").alias("_latest"))
-        .select(*SESSION_KEY, "_latest.*")
+        .agg(latest.alias("_latest"))
+        .select(*SESSION_KEY, F.col("_latest._at").alias("exported_at"), "_latest._row.*")
         .select(*intraday.columns)
     )
 
