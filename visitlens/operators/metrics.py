@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.columns import quality_band, safe_ratio
 from visitlens.operators.ranking import row_numbers, running_totals
+from visitlens.session import checkpoint
 
 
 def score_counts(scored: DataFrame, group_cols: list[str], score_col: str = "score",
@@ -36,8 +37,10 @@ def score_counts(scored: DataFrame, group_cols: list[str], score_col: str = "sco
 def roc_points(scored: DataFrame, group_cols: list[str], score_col: str = "score",
                label_col: str = "label") -> DataFrame:
     """One ROC point per distinct score: rows with score >= threshold are predicted positive."""
-    counts = score_counts(scored, group_cols, score_col, label_col)
-    before = running_totals(counts, group_cols, score_col, ["pos", "neg"], descending=True)
+    # written once: both the running sums and the group totals read it
+    counts = checkpoint(score_counts(scored, group_cols, score_col, label_col))
+    before = running_totals(counts, group_cols, score_col, ["pos", "neg"], descending=True,
+                            checkpointed=True)
     totals = counts.groupBy(*group_cols).agg(
         F.sum("pos").cast("long").alias("P"), F.sum("neg").cast("long").alias("N")
     )
@@ -111,10 +114,13 @@ def confusion_metrics(scored: DataFrame, group_cols: list[str], threshold: float
 
 
 def ranked(scored: DataFrame, group_cols: list[str], tie_cols: list[str],
-           score_col: str = "score") -> DataFrame:
+           score_col: str = "score", checkpointed: bool = False) -> DataFrame:
     """Add `rank` (1-based) by score descending, then `tie_cols` ascending, and `n` per group."""
     order = [F.col(score_col).desc()] + [F.col(c).asc() for c in tie_cols]
-    numbered = row_numbers(scored, group_cols, order, "rank")
+    # written once: the numbering and the group sizes both read it
+    if not checkpointed:
+        scored = checkpoint(scored)
+    numbered = row_numbers(scored, group_cols, order, "rank", checkpointed=True)
     # One row per group; adaptive execution broadcasts it once its measured size
     # is small (a few models), and keeps a sort-merge join when there are many groups.
     sizes = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
@@ -138,7 +144,8 @@ def lift_table(scored: DataFrame, group_cols: list[str], tie_cols: list[str],
                fractions: tuple[float, ...], score_col: str = "score",
                label_col: str = "label") -> DataFrame:
     """Buyer rate, capture and lift of the top slices of each group's ranking."""
-    numbered = ranked(scored, group_cols, tie_cols, score_col)
+    scored = checkpoint(scored)
+    numbered = ranked(scored, group_cols, tie_cols, score_col, checkpointed=True)
     sizes = scored.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum(label_col).cast("long").alias("all_buyers")
     )

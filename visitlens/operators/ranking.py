@@ -59,14 +59,17 @@ def row_numbers(
     order_cols: list[Column],
     rank_col: str = "rank",
     num_partitions: int | None = None,
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Add `rank_col`, 1-based position within each group under a total order.
 
     `order_cols` must make the order total within a group (end with unique keys),
-    so the numbering is deterministic under recomputation.
+    so the numbering is deterministic under recomputation. Pass
+    `checkpointed=True` when `df` is already a checkpoint, to skip writing it again.
     """
     keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
-    df = checkpoint(df)
+    if not checkpointed:
+        df = checkpoint(df)
     largest, total = _group_sizes(df, group_cols)
     n = _partition_count(df, total, num_partitions)
     if largest <= ONE_TASK_ROWS:
@@ -100,17 +103,21 @@ def running_totals(
     descending: bool = True,
     prefix: str = "before_",
     num_partitions: int | None = None,
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Add `before_<v>`: the sum of `v` over rows earlier in the order within the group.
 
     Rows must be unique on (group, order_col). Earlier means a larger `order_col`
-    when `descending`, else a smaller one.
+    when `descending`, else a smaller one. Pass `checkpointed=True` when `df`
+    is already a checkpoint.
     """
     key = F.col(order_col).cast("double")
     key = -key if descending else key
     # The input feeds several branches; writing it once keeps its upstream
     # (scans, joins, aggregation) from running more than once.
-    keyed = checkpoint(df.withColumn("_key", key))
+    keyed = df.withColumn("_key", key)
+    if not checkpointed:
+        keyed = checkpoint(keyed)
     largest, total = _group_sizes(keyed, group_cols)
     if largest <= ONE_TASK_ROWS:
         earlier = Window.partitionBy(*group_cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
