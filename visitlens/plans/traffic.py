@@ -102,25 +102,34 @@ def return_buyer_counts_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def return_buyer_rate_of(sessions: DataFrame, window: tuple[str, str] = SCORE_WINDOW) -> DataFrame:
-    """Share of visitors with label 1, among all visitors and among first visitors of a window."""
-    labels = return_buyer_labels(sessions)
-
-    def summary(population: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.coalesce(F.sum(LABEL), F.lit(0)).cast("long").alias("buyers"),
-        ).select(
-            F.lit(population).alias("population"),
-            "total",
-            "buyers",
-            safe_ratio(F.col("buyers"), F.col("total")).alias("rate"),
-        )
+    """Share of visitors with label 1, among all visitors and among first visitors of a window.
 
-    window_visitors = (
-        sessions.where(is_first_visit() & in_window(window)).select("fullVisitorId").distinct()
+    One aggregation keyed by visitor gives each visitor's label and whether it
+    has a first visit in the window (a NULL id is a visitor of its own but
+    never a scoring one); one global aggregation then sums both populations,
+    so the table is read once.
+    """
+    per_visitor = sessions.groupBy("fullVisitorId").agg(
+        F.max(F.when(is_return_purchase(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(LABEL),
+        F.max(F.coalesce(is_first_visit() & in_window(window), F.lit(False))).alias("_first"),
+    )
+    scoring = F.col("_first") & F.col("fullVisitorId").isNotNull()
+    sums = per_visitor.agg(
+        F.count(F.lit(1)).alias("all_total"),
+        F.coalesce(F.sum(LABEL), F.lit(0)).cast("long").alias("all_buyers"),
+        F.count_if(scoring).alias("scoring_total"),
+        F.coalesce(F.sum(F.when(scoring, F.col(LABEL))), F.lit(0)).cast("long").alias("scoring_buyers"),
+    )
+    rows = sums.select(F.expr(
+        "stack(2, 'all_visitors', all_total, all_buyers, "
+        "'scoring_first_visits', scoring_total, scoring_buyers) AS (population, total, buyers)"
+    ))
+    return rows.select(
+        "population",
+        F.col("total").cast("long").alias("total"),
+        F.col("buyers").cast("long").alias("buyers"),
+        safe_ratio(F.col("buyers"), F.col("total")).alias("rate"),
     )
-    scoring = attach_label(window_visitors, sessions)
-    return summary("all_visitors", labels).unionByName(summary("scoring_first_visits", scoring))
 
 
 def return_buyer_rate(spark: SparkSession, table_dir: str) -> DataFrame:
