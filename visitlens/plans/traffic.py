@@ -20,7 +20,7 @@ from visitlens.functions.columns import (
 )
 from visitlens.functions.text import fold_text
 from visitlens.operators.features import in_window
-from visitlens.operators.labels import attach_label, return_buyer_counts, return_buyer_labels
+from visitlens.operators.labels import return_buyer_counts, return_buyer_labels
 from visitlens.plans.sql_parts import LABELS_CTE_SQL
 from visitlens.sources.tables import read_sessions
 
@@ -437,19 +437,31 @@ GROUP BY 1
 
 
 def first_visit_profile_by_label(spark: SparkSession, table_dir: str) -> DataFrame:
-    """First visits of later buyers against the rest: count, time on site, pageviews, bounces."""
+    """First visits of later buyers against the rest: count, time on site, pageviews, bounces.
+
+    One aggregation keyed by visitor carries the label and the sums over the
+    visitor's first visits, so the table is read once; visitors with a NULL id
+    have no label and are left out.
+    """
     sessions = read_sessions(spark, table_dir)
-    rows = sessions.where(is_first_visit()).select(
-        "fullVisitorId",
-        F.coalesce(F.col("totals.timeOnSite"), F.lit(0)).alias("tos"),
-        F.col("totals.pageviews").alias("pv"),
-        F.coalesce(F.col("totals.bounces") == 1, F.lit(False)).cast("int").alias("bounced"),
+    first = F.coalesce(is_first_visit(), F.lit(False))
+
+    def over_first(value: F.Column) -> F.Column:
+        return F.when(first, value)
+
+    per_visitor = sessions.where(F.col("fullVisitorId").isNotNull()).groupBy("fullVisitorId").agg(
+        F.max(F.when(is_return_purchase(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(LABEL),
+        F.count_if(first).alias("n"),
+        F.sum(over_first(F.coalesce(F.col("totals.timeOnSite"), F.lit(0)))).alias("tos"),
+        F.sum(over_first(F.col("totals.pageviews"))).alias("pv"),
+        F.count(over_first(F.col("totals.pageviews"))).alias("pv_n"),
+        F.count_if(first & F.coalesce(F.col("totals.bounces") == 1, F.lit(False))).alias("bounced"),
     )
-    return attach_label(rows, sessions).groupBy(LABEL).agg(
-        F.count(F.lit(1)).alias("first_visits"),
-        F.avg("tos").alias("avg_time_on_site"),
-        F.avg("pv").alias("avg_pageviews"),
-        F.avg("bounced").alias("bounce_share"),
+    return per_visitor.where(F.col("n") > 0).groupBy(LABEL).agg(
+        F.sum("n").cast("long").alias("first_visits"),
+        (F.sum("tos").cast("double") / F.sum("n")).alias("avg_time_on_site"),
+        F.try_divide(F.sum("pv").cast("double"), F.sum("pv_n")).alias("avg_pageviews"),
+        (F.sum("bounced").cast("double") / F.sum("n")).alias("bounce_share"),
     )
 
 
