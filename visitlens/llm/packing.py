@@ -10,6 +10,7 @@ found. Best-fit decreasing gives the first packing to beat.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -27,43 +28,64 @@ SHARD_PIECES = 250_000
 SEARCH_NODES = 20_000
 # A space between two visible characters always starts a new token.
 WORD_START = re.compile(r" (?=\S)(?<=\S )")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+# How byte-level BPE splits a text before merging: contractions, letters, numbers, signs, white space.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for the characters from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in set(visible)]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
 class TextEncoder:
-    """Byte-level BPE ids of texts as little-endian 32-bit integers, with a bounded cache of words."""
+    """Byte-level BPE ids of texts as little-endian 32-bit integers, with a bounded cache of words.
+
+    tiktoken runs the merges, which are in the order of their ids; texts that hold
+    the string of a special token go to the tokenizer file's own library.
+    """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        byte = byte_alphabet()
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        ranks = {bytes(byte[c] for c in token): rank for token, rank in vocabulary.items() if token not in self.special}
+        self.merges = tiktoken.Encoding("words", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, bytes] = {}
 
-    def plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
+    def plain(self, text: str) -> bytes:
+        return np.asarray(self.merges.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return self.plain([text])[0]
+            return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         first, *rest = WORD_START.split(text)
-        words = self.words
-        if missing := [w for w in set(rest) if w not in words]:
-            if len(words) > CACHED_WORDS:
-                words.clear()
-                missing = list(set(rest))
-            words.update(zip(missing, self.plain([" " + w for w in missing])))
-        return (self.plain([first])[0] if first else b"") + b"".join([words[w] for w in rest])
+        found = list(map(self.words.get, rest))
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    found[i] = ids = self.plain(" " + rest[i])
+                    if len(self.words) < CACHED_WORDS:
+                        self.words[rest[i]] = ids
+        return self.plain(first) + b"".join(found)
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)
 
 
@@ -101,10 +123,12 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     free = np.zeros(capacity + 1, dtype=bool)
     for size in range(capacity, 0, -1):
         for _ in range(int(left[size])):
-            fits = np.flatnonzero(free[size:])
-            old = fits[0] + size if len(fits) else capacity
-            bin_ = room[old].pop() if len(fits) else ()
-            if len(fits) and not room[old]:
+            old = size + int(free[size:].argmax())
+            fits = bool(free[old])
+            bin_ = room[old].pop() if fits else ()
+            if not fits:
+                old = capacity
+            elif not room[old]:
                 free[old] = False
             new = old - size
             if new:

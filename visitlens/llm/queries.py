@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import mixing, packing
-from visitlens.llm.common import read_documents, word_count
+from visitlens.llm import byte_language, mixing, near_duplicates, packing, passage_quality, quality_rules
+from visitlens.llm.common import held_out, read_documents, word_count
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -23,3 +23,31 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 2,048 tokens."""
     pieces = packing.token_pieces(read_documents(spark, table_dir), capacity=2048)
     return packing.pack_pieces(packing.with_digest(pieces), capacity=2048)
+
+
+def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one of each stays."""
+    plan = near_duplicates.Plan(shingle_words=4, percent=80)
+    return near_duplicates.near_duplicates(read_documents(spark, table_dir), plan)
+
+
+def line_cleaning(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Measures and verdict of every document after its bad lines are removed."""
+    return quality_rules.clean_documents(read_documents(spark, table_dir)).drop("clean_text")
+
+
+def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of documents that are not held out."""
+    docs = read_documents(spark, table_dir)
+    labels = spark.read.parquet(f"{table_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
+    scored = passage_quality.score_quality(docs, passage_quality.fit_quality(docs, labels))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Language of every document, learned from those that are not held out."""
+    docs = read_documents(spark, table_dir)
+    network = byte_language.fit_languages(docs, ~held_out(F.col("doc_id")))
+    return byte_language.predict_languages(docs, network).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
