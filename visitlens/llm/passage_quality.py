@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,19 +154,35 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, epochs:
     return model
 
 
+def score_texts(texts: list[str | None], model: AttentionPooling) -> np.ndarray:
+    """Score of each text; 0 for texts without words."""
+    bags = [passages(t) for t in texts]
+    scores = np.zeros(len(bags))
+    filled = [i for i, b in enumerate(bags) if len(b)]
+    if filled:
+        sizes = [len(bags[i]) for i in filled]
+        rows = np.concatenate([bags[i] for i in filled])
+        scores[filled] = model.forward(rows, np.cumsum([0, *sizes[:-1]]))["p"]
+    return scores
+
+
 def score_quality(docs: DataFrame, model: AttentionPooling) -> DataFrame:
     """doc_id and `score` (0 to 1, higher is better) of each whole text; 0 for texts without words."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [passages(t) for t in batch["text"]]
-            scores = np.zeros(len(bags))
-            filled = [i for i, b in enumerate(bags) if len(b)]
-            if filled:
-                sizes = [len(bags[i]) for i in filled]
-                rows = np.concatenate([bags[i] for i in filled])
-                scores[filled] = model.forward(rows, np.cumsum([0, *sizes[:-1]]))["p"]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "score": scores})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "score": score_texts(list(batch["text"]), model)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double")
+
+
+def keep_good(docs: DataFrame, model: AttentionPooling, least: float) -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose text scores at least `least`."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = score_texts(batch.column("text").to_pylist(), model)
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

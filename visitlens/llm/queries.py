@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import byte_language, mixing, near_duplicates, packing, passage_quality, quality_rules
+from visitlens.llm import (byte_language, licenses, mixing, near_duplicates, packing, passage_quality, quality_rules,
+                           repeated_passages, surrogates)
 from visitlens.llm.common import held_out, read_documents, word_count
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+# For trials; a release takes its own key from a secret store.
+SURROGATE_KEY = "trial key"
 
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -51,3 +54,20 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     network = byte_language.fit_languages(docs, ~held_out(F.col("doc_id")))
     return byte_language.predict_languages(docs, network).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def surrogate_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates."""
+    docs = read_documents(spark, table_dir).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def document_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Known licence texts and notices in all documents."""
+    return licenses.find_licenses(read_documents(spark, table_dir), licenses.known_licenses(spark))
+
+
+def texts_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    cleaned = repeated_passages.remove_repeats(read_documents(spark, table_dir), length=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
