@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import (byte_language, licenses, mixing, near_duplicates, packing, passage_quality, quality_rules,
-                           repeated_passages, surrogates)
+                           ranked_search, repeated_passages, surrogates)
 from visitlens.llm.common import held_out, read_documents, word_count
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -71,3 +71,8 @@ def texts_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere."""
     cleaned = repeated_passages.remove_repeats(read_documents(spark, table_dir), length=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten best matches in all documents for the whole text of every twentieth."""
+    return ranked_search.search(read_documents(spark, table_dir), F.col("doc_id") % 20 == 0, k=10)
