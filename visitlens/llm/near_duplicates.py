@@ -30,6 +30,9 @@ BITS = 4
 # A pair is looked at if its estimate is within five standard errors of the threshold.
 ERRORS = 5
 LEADERS = 2
+# Buckets of at most so many members are checked pair by pair, larger ones in blocks.
+PAIRED_MEMBERS = 32
+BLOCK_MEMBERS = 512
 
 
 @dataclass(frozen=True)
@@ -222,16 +225,52 @@ def link_classes(docs: DataFrame, signed: DataFrame, plan: Plan) -> DataFrame:
     placed = checkpoint(shared.select("bucket", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
                         .withColumn("component", F.coalesce("component", "set_id")))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("component", "n").alias("largest"))
-             .where("parts > 1").drop("parts"))
+    split = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("members"),
+                                         F.max_by("component", "n").alias("largest")).where("parts > 1").drop("parts"))
     open_members = checkpoint(placed.join(split, "bucket"))
-    few = open_members.where("component != largest").select(
+    small = open_members.where(F.col("members") <= PAIRED_MEMBERS)
+    few = small.where("component != largest").select(
         "bucket", F.col("set_id").alias("x"), F.col("component").alias("cx"))
-    apart = (few.join(open_members.select("bucket", F.col("set_id").alias("y"), F.col("component").alias("cy")), "bucket")
+    apart = (few.join(small.select("bucket", F.col("set_id").alias("y"), F.col("component").alias("cy")), "bucket")
              .where("cx != cy").select(*_ordered(F.col("x"), F.col("y"))).distinct())
     late = confirmed(likely(apart).select("a", "b"), sets, plan.percent)
+    dense = links_in_blocks(open_members.where(F.col("members") > PAIRED_MEMBERS), sets, plan.percent)
     own = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return components(own.union(late)).withColumnRenamed("node", "set_id")
+    return components(own.union(late).union(dense)).withColumnRenamed("node", "set_id")
+
+
+def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between parts of crowded buckets, found without making a row for each pair.
+
+    Members of a bucket are dealt to blocks. Each block of those outside the largest part meets
+    each block of members in one task, which compares their full sets and returns the links.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    others = F.sequence(F.lit(0), blocks - 1)
+    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    asking = members.where("component != largest").select(
+        "bucket", "set_id", "component", F.lit(True).alias("asks"), own.alias("i"), F.explode(others).alias("j"))
+    answering = members.select(
+        "bucket", "set_id", "component", F.lit(False).alias("asks"), F.explode(others).alias("i"), own.alias("j"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        there = block[~block["asks"]]
+        if len(there) and len(there) < len(block):
+            size = there["shingles"].map(len).to_numpy()
+            pool, first = np.concatenate(there["shingles"].to_list()), np.cumsum(size) - size
+            ids, parts = there["set_id"].to_numpy(), there["component"].to_numpy()
+            for x, part, own_set in block[block["asks"]][["set_id", "component", "shingles"]].itertuples(index=False):
+                own_set = np.asarray(own_set)
+                at = np.minimum(np.searchsorted(own_set, pool), len(own_set) - 1)
+                common = np.add.reduceat((own_set[at] == pool).astype(np.int64), first)
+                linked = (100 * common >= percent * (size + len(own_set) - common)) & (parts != part)
+                found += [(x, y) for y in ids[linked]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    ordered = sets.select("set_id", F.array_sort("shingles").alias("shingles"))
+    return (asking.union(answering).join(ordered, "set_id").groupBy("bucket", "i", "j")
+            .applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, plan: Plan = Plan()) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Suffixes are S-type if smaller than the next one, else L-type. Leftmost S-type (LMS)
 positions cut the text into substrings. Sorting those induces the order of all others in
-two sweeps over the buckets of equal first characters. Substrings that are not unique are
-named and sorted as a shorter text of their own. All suffixes of a bucket are handled at
-once, so the cost is linear in array operations.
+two sweeps over the buckets of equal first characters. If substrings repeat, their names form
+a shorter text that is sorted first. All suffixes of a bucket are handled at once, with
+array operations.
 """
 
 from __future__ import annotations
@@ -72,14 +72,37 @@ def suffix_array(text: np.ndarray, chars: int) -> np.ndarray:
     names[by_substring] = np.cumsum(np.append(False, ~_same_substrings(text, lms, by_substring)))
     short = names[lms]
     if short.max() + 1 < len(lms):
-        # Two digits for each name keep the order and the number of buckets small.
-        base = int(np.sqrt(short.max() + 1)) + 1
-        digits = np.stack([short // base, short % base], axis=1).reshape(-1) + 1
-        deeper = suffix_array(np.append(digits, 0), base + 1)
-        by_substring = lms[deeper[(deeper % 2 == 0) & (deeper < len(digits))] // 2]
+        by_substring = lms[_order_of_names(short)]
     return _induce(text, smaller_next, by_substring, chars)
 
 
+def _order_of_names(names: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of the shorter text, whose characters are the substrings' names.
+
+    Each pass sorts by a name and the name that follows it, which names strings twice as long,
+    until all names differ. Only names that are still shared are sorted again.
+    """
+    n, reach = len(names), 1
+    rank = np.searchsorted(np.sort(names), names)
+    while True:
+        size = np.bincount(rank, minlength=n)
+        shared = np.flatnonzero(size[rank] > 1)
+        if not len(shared):
+            return np.argsort(rank)
+        after = np.append(rank, np.full(reach, -1))[shared + reach] + 1
+        key = rank[shared] * (n + 1) + after
+        turn = np.argsort(key, kind="stable")
+        ordered, place = key[turn], np.arange(len(key))
+        new = np.append(True, ordered[1:] != ordered[:-1])
+        group = np.append(True, rank[shared][turn][1:] != rank[shared][turn][:-1])
+        # A name's place is the number of smaller ones: its old place, and those before it in its group.
+        since = place - np.maximum.accumulate(np.where(group, place, 0))
+        start = np.maximum.accumulate(np.where(new, since, 0) + np.where(new, np.cumsum(group) * n, 0)) % n
+        rank = rank.copy()
+        rank[shared[turn]] = rank[shared[turn]] + start
+        reach *= 2
+
+
 def _same_substrings(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Whether each LMS substring in `order` equals the one before it."""
     length = np.empty(len(text), dtype=np.int64)
