@@ -123,8 +123,9 @@ def signatures(docs: DataFrame, plan: Plan) -> DataFrame:
                 for row in least.reshape(plan.bands, plan.rows).T:
                     keys = mix(keys * BASE + row)
                 rows.append((set_id(own), len(own), keys.view(np.int64), pack_low_bits(least)))
-            made = pd.DataFrame(rows, columns=["set_id", "n_shingles", "bands", "signature"])
-            made["set_id"] = made["set_id"].astype("Int64")
+            made = pd.DataFrame(rows, columns=["set_id", "n_shingles", "bands", "signature"], dtype=object)
+            # Not by way of floating point, which has no room for 64-bit ids.
+            made["set_id"] = pd.array([row[0] for row in rows], dtype="Int64")
             made.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield made
 

@@ -187,12 +187,13 @@ def complete_bins(counts: np.ndarray, capacity: int, nodes: int = SEARCH_NODES)
     total = int((counts * np.arange(capacity + 1)).sum())
     least = max(-(-total // capacity), int(counts[capacity // 2 + 1:].sum()))
     best = best_fit(counts, capacity)
+    bins = len(best)
     path: list[tuple[tuple[int, ...], int]] = []
     open_ways: list[list[tuple[int, ...]]] = []
     wasted, used = 0, 0
-    while nodes and len(best) and sum(t for _, t in best) > least:
+    while nodes and bins > least:
         nodes -= 1
-        spare = (sum(t for _, t in best) - 1) * capacity - total
+        spare = (bins - 1) * capacity - total
         longest = np.flatnonzero(counts)
         if len(longest) and wasted <= spare:
             top = int(longest[-1])
@@ -200,8 +201,8 @@ def complete_bins(counts: np.ndarray, capacity: int, nodes: int = SEARCH_NODES)
             open_ways.append([(top, *w) for w in fillings(counts, capacity - top)][::-1])
             counts[top] += 1
         else:
-            if not len(longest) and used < sum(t for _, t in best):
-                best = list(path)
+            if not len(longest) and used < bins:
+                best, bins = list(path), used
             open_ways.append([])
         while open_ways and not open_ways[-1]:
             open_ways.pop()
