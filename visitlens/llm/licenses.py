@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spellings that mean the same in a licence, as lower-case words: what is replaced, and by what.
-EQUIVALENT = (("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
-              ("copyright owner", "copyright holder"), ("http", "https"), ("merchantibility", "merchantability"))
+EQUIVALENT = (("licence", "license"), ("sublicence", "sublicense"), ("sub license", "sublicense"),
+              ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"), ("http", "https"), ("merchantibility", "merchantability"))
 COPYRIGHT_LINE = r"^(?:copyright|c|all rights reserved)\b(?:.*\b\d{4}\b.*|)$"
 
 MIT = """The MIT License

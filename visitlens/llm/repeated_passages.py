@@ -118,7 +118,7 @@ def _stretches_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return docs.join(by_text, "text_key").mapInPandas(cut, "anchor long, text_key long, first int, piece binary")
 
 
-def _judge(pieces: DataFrame, length: int, shards: int) -> DataFrame:
+def _judge(pieces: DataFrame, length: int, shards: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Repeated spans (text_key, start, end), and digests of windows that are still open."""
 
     def settle(rows: list[tuple]) -> pd.DataFrame:
@@ -148,13 +148,13 @@ def _judge(pieces: DataFrame, length: int, shards: int) -> DataFrame:
                         yield postpone(group).astype(kind)
                     elif not large:
                         shard, size = shard + group, size + own
-                    if size >= SHARD_BYTES:
+                    if size >= shard_bytes:
                         yield settle(shard).astype(kind)
                         shard, size = [], 0
                     anchor, group, own, large = row[0], [], 0, False
                 group.append(row)
                 own += len(row[3])
-                if own >= SHARD_BYTES:
+                if own >= shard_bytes:
                     yield postpone(group).astype(kind)
                     group, own, large = [], 0, True
         if large and group:
