@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from visitlens import EVAL_WINDOW, LABEL, SCORE_WINDOW, TRAIN_WINDOW
 from visitlens.functions.columns import quality_band
 from visitlens.operators import features as feats
-from visitlens.operators import metrics, ranking
+from visitlens.operators import metrics
 from visitlens.operators.labels import return_buyer_counts, return_buyer_labels
 from visitlens.plans.products import top_products_of
 from visitlens.plans.traffic import conversion_rate_of
@@ -179,9 +179,7 @@ def test_auc_on_one_class_is_null(spark):
     assert row["roc_auc"] is None and row["model_quality"] == "poor"
 
 
-@pytest.mark.parametrize("one_task_rows", [0, 1_000_000])
-def test_ranks_are_a_permutation_under_heavy_ties(spark, monkeypatch, one_task_rows):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+def test_ranks_are_a_permutation_under_heavy_ties(spark):
     # Made-up scores: a third of the rows share one score.
     rows = [(i, 0.5 if i % 3 == 0 else i / 1000.0, i % 2) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, score double, label long").withColumn("g", F.lit(1))
@@ -192,9 +190,7 @@ def test_ranks_are_a_permutation_under_heavy_ties(spark, monkeypatch, one_task_r
     assert by_rank == [r[0] for r in expected]
 
 
-@pytest.mark.parametrize("one_task_rows", [0, 1_000_000])
-def test_spread_and_single_task_paths_agree(spark, monkeypatch, one_task_rows):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+def test_auc_and_roc_match_all_pairs(spark):
     # Made-up scores over three groups, with ties inside each.
     rows = [(g, i, round((i * 7919 % 1000) / 1000.0, 2), (i * 31) % 5 == 0) for g in "abc" for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, id long, score double, label boolean").withColumn(

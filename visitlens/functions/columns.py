@@ -58,13 +58,11 @@ def micros_to_units(total: Column) -> Column:
 def micros_to_cents_rounded(total: Column) -> Column:
     """Money in millionths rounded half away from zero to cents, as a double.
 
-    Rounds in exact integer arithmetic before the one division, so the result
+    Rounds in exact decimal arithmetic before the one division, so the result
     does not depend on the float error of summing divided values.
     """
-    half = F.lit(5000)
-    cents = F.when(total >= 0, F.floor((total + half) / 10000)).otherwise(
-        -F.floor((-total + half) / 10000)
-    )
+    exact = total.cast("decimal(20,0)")
+    cents = F.when(total >= 0, F.floor((exact + 5000) / 10000)).otherwise(-F.floor((-exact + 5000) / 10000))
     return cents.cast("double") / F.lit(100.0)
 
 

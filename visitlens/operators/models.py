@@ -58,15 +58,14 @@ def require_two_classes(rows: DataFrame, label: str = LABEL) -> tuple[int, int]:
     return n, pos
 
 
-# All-numeric designs up to this width are fitted by IRLS (exact Newton steps,
-# one pass over the data each); wider one-hot designs by L-BFGS.
-IRLS_MAX_FEATURES = 20
+# A fitted probability this close to 0 or 1 means weights that grow without end.
+CERTAIN = 1e-10
 GLM_MEAN = "_glm_mean"
 
 
 def logistic_stages(features: list[str], label: str, reg: float = 0.0) -> list:
     numeric, categorical = split_features(features)
-    if not categorical and len(numeric) <= IRLS_MAX_FEATURES:
+    if not categorical:  # exact Newton steps; one-hot designs are collinear and take L-BFGS
         glm = GeneralizedLinearRegression(
             featuresCol="features", labelCol=label, predictionCol=GLM_MEAN, family="binomial",
             link="logit", regParam=reg, maxIter=50, tol=1e-12,
@@ -117,7 +116,10 @@ def create_model(rows: DataFrame, model_type: str, features: list[str], label: s
     if kind == "logistic_reg":
         reg = float(opts.pop("l2_reg", 0.0))
         _reject_unused(opts, kind)
-        return Pipeline(stages=logistic_stages(features, label, reg)).fit(rows)
+        model = Pipeline(stages=logistic_stages(features, label, reg)).fit(rows)
+        if reg == 0 and isinstance(model.stages[-1], GeneralizedLinearRegressionModel):
+            require_finite_maximum(model, rows, label)
+        return model
     if kind == "dnn_classifier":
         hidden = [int(h) for h in opts.pop("hidden_units", [32, 16])]
         _reject_unused(opts, kind)
@@ -137,7 +139,20 @@ def create_model(rows: DataFrame, model_type: str, features: list[str], label: s
     from visitlens.operators.selection import auto_select
 
     _reject_unused(opts, kind)
-    return auto_select(rows, rows, features, label, seed=seed).model
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(5))
+    return auto_select(rows.where(part > 0), rows.where(part == 0), features, label, seed=seed, whole=rows).model
+
+
+def require_finite_maximum(model, rows: DataFrame, label: str) -> None:
+    """Fail if the classes are separated, wholly or for a part of the rows: the likelihood then has no maximum."""
+    scored = class1_probability(model, rows, "_p")
+    edge = scored.agg(
+        F.min(F.when(F.col(label) == 1, F.col("_p"))).alias("low_pos"),
+        F.max(F.when(F.col(label) == 0, F.col("_p"))).alias("high_neg"),
+        F.min(F.least(F.col("_p"), 1 - F.col("_p"))).alias("certain"),
+    ).first()
+    if edge["low_pos"] > edge["high_neg"] or edge["certain"] < CERTAIN:
+        raise ModelError("the classes are separable; the likelihood has no finite maximum")
 
 
 def _reject_unused(opts: dict, kind: str) -> None:
@@ -162,7 +177,7 @@ def predict(model, rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Input columns, `predicted_<label>` (1 when p > 0.5) and `predicted_<label>_probs`.
 
     The probabilities array holds label 1 first, then label 0; rows are ordered
-    by the predicted class, descending.
+by the predicted class, then by probability, descending.
     """
     scored = class1_probability(model, rows, "_p1")
     probs = F.array(
@@ -174,7 +189,9 @@ def predict(model, rows: DataFrame, label: str = LABEL) -> DataFrame:
         F.when(F.col("_p1") > 0.5, 1).otherwise(0).cast("long").alias(f"predicted_{label}"),
         probs.alias(f"predicted_{label}_probs"),
     )
-    return out.orderBy(F.desc(f"predicted_{label}"))
+    # Probability and id after the class let the sort spread one class over many tasks.
+    ids = [c for c in ("unique_session_id",) if c in rows.columns]
+    return out.orderBy(F.desc(f"predicted_{label}"), F.desc(F.col(f"predicted_{label}_probs")[0]["prob"]), *ids)
 
 
 def decision_tree_stages(features: list[str], label: str, depth: int = 6, seed: int = 42) -> list:

@@ -1,18 +1,15 @@
 """Exact ranks and running totals without a global window.
 
-`Window.orderBy` with no partition key moves every row into one task. These
-operators keep the result exact while spreading the work. Both first write
-their input to the shared folder and measure the largest group; a group of at
-most `ONE_TASK_ROWS` rows is handled by a window partitioned by the group
-(one task per group, bounded), larger groups as follows:
+`Window.orderBy` with no partition key moves every row into one task, and one
+with a group's key moves the whole group. These operators keep the result exact
+while spreading the work, in the same way for groups of every size:
 
 * `row_numbers` range-partitions on the full sort key (ties on the leading
   column are split by the later columns, so one heavily tied score does not
   land in one task), checkpoints the sorted partitions to the shared folder,
   numbers rows inside each partition, and adds the
   row counts of the earlier partitions. The offsets table has at most one row
-  per (partition, group) pair, so broadcasting it is bounded by the partition
-  count, not by the data.
+  per (partition, group) pair.
 * `running_totals` range-partitions the same way, checkpoints, takes running
   sums inside each sorted partition (`mapInPandas`, carrying sums across
   Arrow batches), and adds per-partition offsets from the small table of
@@ -30,27 +27,9 @@ from visitlens.session import checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
-# A group with at most this many rows is ordered inside one task: a per-group
-# window is exact and cheaper than spreading it. Sizes are measured first.
-ONE_TASK_ROWS = 1_000_000
 
-
-def _group_sizes(df: DataFrame, group_cols: list[str]) -> tuple[int, int]:
-    """(rows in the largest group, all rows), from one small aggregation."""
-    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.max("_n"), F.sum("_n")
-    ).first()
-    return int(row[0] or 0), int(row[1] or 0)
-
-
-def _partition_count(df: DataFrame, total: int, requested: int | None) -> int:
-    """Range partitions: the shuffle setting, or more so that each holds under ONE_TASK_ROWS."""
-    if requested:
-        return requested
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if ONE_TASK_ROWS <= 0:
-        return configured
-    return max(configured, 4 * -(-total // ONE_TASK_ROWS))
+def _partition_count(df: DataFrame, requested: int | None) -> int:
+    return requested or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def row_numbers(
@@ -70,11 +49,7 @@ def row_numbers(
     keys = [F.col(c).asc() for c in group_cols] + list(order_cols)
     if not checkpointed:
         df = checkpoint(df)
-    largest, total = _group_sizes(df, group_cols)
-    n = _partition_count(df, total, num_partitions)
-    if largest <= ONE_TASK_ROWS:
-        in_group = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(rank_col, F.row_number().over(in_group).cast("long"))
+    n = _partition_count(df, num_partitions)
     # Range bounds are sampled, so two evaluations could split rows differently;
     # a reliable checkpoint fixes the partitions (and survives lost executors).
     sorted_parts = checkpoint(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
@@ -88,8 +63,7 @@ def row_numbers(
         Window.unboundedPreceding, -1
     )
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    joined = ranged.join(F.broadcast(offsets.select("_part", *group_cols, "_offset", "_first")),
-                         ["_part", *group_cols])
+    joined = ranged.join(offsets.select("_part", *group_cols, "_offset", "_first"), ["_part", *group_cols])
     return joined.withColumn(
         rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     ).drop("_part", "_pos", "_offset", "_first")
@@ -118,14 +92,7 @@ def running_totals(
     keyed = df.withColumn("_key", key)
     if not checkpointed:
         keyed = checkpoint(keyed)
-    largest, total = _group_sizes(keyed, group_cols)
-    if largest <= ONE_TASK_ROWS:
-        earlier = Window.partitionBy(*group_cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-        out = keyed
-        for v in value_cols:
-            out = out.withColumn(f"{prefix}{v}", F.coalesce(F.sum(v).over(earlier), F.lit(0)).cast("long"))
-        return out.drop("_key")
-    n = _partition_count(keyed, total, num_partitions)
+    n = _partition_count(keyed, num_partitions)
     keys = [F.col(c).asc() for c in group_cols] + [F.col("_key").asc()]
     parts = checkpoint(keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)).withColumn(
         "_part", F.spark_partition_id()
@@ -142,7 +109,7 @@ def running_totals(
         "_part", *group_cols,
         *[F.coalesce(F.sum(f"_s_{v}").over(earlier_parts), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
     )
-    out = within.join(F.broadcast(offsets), ["_part", *group_cols])
+    out = within.join(offsets, ["_part", *group_cols])
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", (F.col(f"_o_{v}") + F.col(f"_w_{v}")).cast("long"))
     return out.drop("_key", "_part", *[f"_o_{v}" for v in value_cols], *[f"_w_{v}" for v in value_cols])

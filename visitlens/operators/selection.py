@@ -57,29 +57,33 @@ def grid_search(train: DataFrame, valid: DataFrame, model_type: str, features: l
 
 
 def auto_select(train: DataFrame, valid: DataFrame, features: list[str], label: str = LABEL,
-                seed: int = 42) -> SearchResult:
-    """Fit logistic, decision-tree, boosted-tree and neural models; keep the best by AUC."""
+                seed: int = 42, whole: DataFrame | None = None) -> SearchResult:
+    """Fit logistic, decision-tree, boosted-tree and neural models; keep the best by AUC.
+
+    With `whole`, all rows that may be learned from, the best family is fitted again on those.
+    """
     from visitlens.operators.models import create_model, decision_tree_stages
 
     spark = train.sparkSession
     candidates = {
-        "logistic_reg": lambda: create_model(train, "logistic_reg", features, label, seed=seed),
-        "decision_tree": lambda: Pipeline(stages=decision_tree_stages(features, label, 6, seed)).fit(train),
-        "boosted_tree_classifier": lambda: create_model(
-            train, "boosted_tree_classifier", features, label,
+        "logistic_reg": lambda data: create_model(data, "logistic_reg", features, label, seed=seed),
+        "decision_tree": lambda data: Pipeline(stages=decision_tree_stages(features, label, 6, seed)).fit(data),
+        "boosted_tree_classifier": lambda data: create_model(
+            data, "boosted_tree_classifier", features, label,
             {"num_parallel_tree": 4, "max_tree_depth": 6, "l2_reg": 1.0, "rounds": 4}, seed=seed),
-        "dnn_classifier": lambda: create_model(
-            train, "dnn_classifier", features, label, {"hidden_units": [16]}, seed=seed),
+        "dnn_classifier": lambda data: create_model(
+            data, "dnn_classifier", features, label, {"hidden_units": [16]}, seed=seed),
     }
     rows = []
     best = (None, -1.0, None)
     for trial, (family, fit) in enumerate(candidates.items(), start=1):
-        model = fit()
+        model = fit(train)
         auc = validation_auc(model, valid, label)
         rows.append((trial, family, "defaults", auc))
         if auc is not None and auc > best[1]:
             best = (family, auc, model)
-    return SearchResult(_board(spark, rows), best[2], best[0])
+    model = best[2] if whole is None or best[0] is None else candidates[best[0]](whole)
+    return SearchResult(_board(spark, rows), model, best[0])
 
 
 def _board(spark: SparkSession, rows: list[tuple]) -> DataFrame:

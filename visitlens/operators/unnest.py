@@ -23,20 +23,16 @@ def unnest_hits(sessions: DataFrame) -> DataFrame:
         F.col("h.page.hostname").alias("hostname"),
         F.col("h.page.pagePath").alias("pagePath"),
         F.col("h.eCommerceAction.action_type").alias("action_type"),
-        F.coalesce(F.size("h.product"), F.lit(0)).cast("long").alias("product_count"),
+        F.coalesce(F.array_size("h.product"), F.lit(0)).cast("long").alias("product_count"),
     )
 
 
 def hit_products(sessions: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per product of each hit: keys, `hitNumber`, `action_type` and product struct `p`."""
-    keys = keys or []
-    hits = sessions.select(*keys, F.explode("hits").alias("h"))
-    return hits.select(
-        *keys,
-        F.col("h.hitNumber").alias("hitNumber"),
-        F.col("h.eCommerceAction.action_type").alias("action_type"),
-        F.explode("h.product").alias("p"),
-    )
+    # Zipping the three leaves keeps the other hit fields, long page paths among them, out of the scan.
+    leaves = F.arrays_zip("hits.hitNumber", "hits.eCommerceAction.action_type", "hits.product")
+    hits = sessions.select(*(keys or []), F.inline(leaves).alias("hitNumber", "action_type", "product"))
+    return hits.select(*(keys or []), "hitNumber", "action_type", F.explode("product").alias("p"))
 
 
 def all_products(sessions: DataFrame) -> DataFrame:

@@ -57,23 +57,11 @@ def fit_basic(sessions: DataFrame, window: tuple[str, str] = TRAIN_WINDOW):
         weights = [lr.intercept, *lr.coefficients.toArray().tolist()]
         if not all(math.isfinite(w) for w in weights):
             raise models.ModelError("logistic fit did not converge to finite weights")
-        _reject_separation(model, rows)
     finally:
         rows.unpersist()
     return model, weights
 
 
-def _reject_separation(model, rows: DataFrame) -> None:
-    """No finite maximum exists when a linear score separates the classes completely."""
-    scored = models.class1_probability(model, rows, "_p")
-    edge = scored.agg(
-        F.min(F.when(F.col(LABEL) == 1, F.col("_p"))).alias("low_pos"),
-        F.max(F.when(F.col(LABEL) == 0, F.col("_p"))).alias("high_neg"),
-    ).first()
-    if edge["low_pos"] is not None and edge["high_neg"] is not None and edge["low_pos"] > edge["high_neg"]:
-        raise models.ModelError("the classes are separable; the likelihood has no finite maximum")
-
-
 def train_model_basic(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit and store the two-feature model; one row per term with its weight."""
     model, weights = fit_basic(read_sessions(spark, table_dir))

@@ -1,11 +1,12 @@
 """Daily refresh: merge intraday exports, then update labels only for touched visitors.
 
-Labels live in an append log partitioned by refresh run; the current label of
-a visitor is the maximum over its log rows. A refresh scans only the keys of
-new rows, recomputes the labels of the visitors they touch from those rows and
-the visitor's stored label, and writes those visitors alone. Labels only move
-from 0 to 1 as rows are added, so a rerun (after a stop, or twice) writes the
-same labels and the merged log equals a full recomputation.
+Labels live in a log; the newest run's label of a visitor counts. Beside it, each run
+records a count and checksum of every table's rows by date: what is already folded
+in. A refresh compares those, takes the visitors with rows on dates that differ, and
+computes their labels anew from all their merged rows. So new days, late rows and daily
+rows that replace an intraday export all reach the labels. The record is written last: a
+run that stops half-way is done again by the next. Tables gain and replace rows, they
+do not lose visitors.
 """
 
 from __future__ import annotations
@@ -16,56 +17,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens import LABEL
-from visitlens.functions.columns import is_return_purchase
 from visitlens.operators.labels import return_buyer_labels
-from visitlens.operators.merge import merge_intraday_sessions, new_intraday_rows
+from visitlens.operators.merge import merge_intraday_sessions
+from visitlens.session import checkpoint, store_dir
 from visitlens.sources.model_store import namespace
 from visitlens.sources.tables import read_intraday, read_sessions
-from visitlens.session import store_dir
+from visitlens.sources.versions import new_version, path_exists
 
-BASE_RUN = "base"
-REFRESH_RUN = "refresh"
 
+def label_home(spark: SparkSession, table_dir: str) -> str:
+    return os.path.join(store_dir(spark), "labels", namespace(table_dir), "by_date")
 
-def label_log_path(spark: SparkSession, table_dir: str) -> str:
-    return os.path.join(store_dir(spark), "labels", namespace(table_dir), "label_log")
 
+def current_labels(spark: SparkSession, home: str) -> DataFrame:
+    """One label per visitor: the newest run's."""
+    log = spark.read.parquet(os.path.join(home, "labels"))
+    return log.groupBy("fullVisitorId").agg(F.max_by(LABEL, "run").cast("long").alias(LABEL))
 
-def _write_run(labels: DataFrame, path: str, run: str) -> None:
-    """Append a run's labels; repeating a run adds equal rows, which the maximum ignores."""
-    labels.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
 
+def _slim(sessions: DataFrame) -> DataFrame:
+    """The few columns that a label depends on."""
+    totals = F.struct("totals.transactions", "totals.newVisits").alias("totals")
+    more = [c for c in ("exported_at",) if c in sessions.columns]
+    return sessions.select("fullVisitorId", "visitId", "date", totals, *more)
 
-def current_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Merge-on-read: one label per visitor, the maximum of its logged labels."""
-    log = spark.read.parquet(path)
-    return log.groupBy("fullVisitorId").agg(F.max(LABEL).cast("long").alias(LABEL))
 
-
-def _has_run(spark: SparkSession, path: str, run: str) -> bool:
-    try:
-        return spark.read.parquet(os.path.join(path, f"run={run}")).limit(1).count() > 0
-    except Exception:
-        return False
+def _by_date(sessions: DataFrame, table: str) -> DataFrame:
+    """Count and checksum of a table's rows for each date."""
+    mark = F.xxhash64(*[F.col(c) for c in sessions.columns]).cast("decimal(38,0)")
+    return sessions.groupBy("date").agg(F.count("*").alias("rows"), F.sum(mark).alias("checksum")).select(
+        F.lit(table).alias("table"), F.coalesce("date", F.lit("")).alias("date"), "rows", "checksum")
 
 
 def incremental_label_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     """Labels of the merged session table, updating only visitors touched by new rows."""
-    path = label_log_path(spark, table_dir)
-    daily = read_sessions(spark, table_dir)
-    if not _has_run(spark, path, BASE_RUN):
-        _write_run(return_buyer_labels(daily), path, BASE_RUN)
-    added = new_intraday_rows(daily, read_intraday(spark, table_dir))
-    touched = added.groupBy("fullVisitorId").agg(
-        F.max(F.coalesce(is_return_purchase(), F.lit(False)).cast("long")).alias("_new")
-    )
-    stored = spark.read.parquet(path).where(F.col("run") == BASE_RUN).select("fullVisitorId", LABEL)
-    updated = touched.join(stored, "fullVisitorId", "left").select(
-        "fullVisitorId",
-        F.greatest(F.col("_new"), F.coalesce(F.col(LABEL), F.lit(0).cast("long"))).cast("long").alias(LABEL),
-    )
-    _write_run(updated, path, REFRESH_RUN)
-    return current_labels(spark, path)
+    home = label_home(spark, table_dir)
+    days_path = os.path.join(home, "days")
+    daily, intraday = _slim(read_sessions(spark, table_dir)), _slim(read_intraday(spark, table_dir))
+    days = checkpoint(_by_date(daily, "daily").union(_by_date(intraday, "intraday")))
+    changed = days
+    if path_exists(spark, days_path):
+        folded = spark.read.parquet(days_path).groupBy("table", "date").agg(
+            F.max_by(F.struct("rows", "checksum"), "run").alias("last")).select("table", "date", "last.*")
+        changed = checkpoint(days.join(folded, days.columns, "left_anti"))
+    if not changed.isEmpty():
+        def visitors(sessions: DataFrame, table: str) -> DataFrame:
+            dates = changed.where(F.col("table") == table).select(F.col("date").alias("_date"))
+            return sessions.join(dates, F.coalesce("date", F.lit("")) == F.col("_date"), "left_semi").select(
+                F.col("fullVisitorId").alias("_visitor"))
+
+        touched = checkpoint(visitors(daily, "daily").union(visitors(intraday, "intraday")).distinct())
+        same = F.col("fullVisitorId").eqNullSafe(F.col("_visitor"))
+        merged = merge_intraday_sessions(daily.join(touched, same, "left_semi"), intraday.join(touched, same, "left_semi"))
+        run = F.lit(new_version()).alias("run")
+        return_buyer_labels(merged).select("*", run).write.mode("append").parquet(os.path.join(home, "labels"))
+        changed.select("*", run).write.mode("append").parquet(days_path)
+    return current_labels(spark, home)
 
 
 def merged_sessions(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -27,7 +28,9 @@ BOOSTED = "boosted_trees"
 
 def namespace(table_dir: str) -> str:
     """Stable namespace of a table folder."""
-    path = os.path.abspath(table_dir.rstrip("/"))
+    path = table_dir.rstrip("/")
+    if not re.match(r"[A-Za-z][\w+.-]*:", path):  # a URI is the same from every working directory
+        path = os.path.abspath(path)
     digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
     base = "".join(ch if ch.isalnum() else "_" for ch in os.path.basename(path))
     return f"{base}_{digest}"

@@ -39,6 +39,13 @@ def new_version() -> str:
     return f"{stamp:020d}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path is there, in whatever file system it names."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).exists(place)
+
+
 def version_path(root: str, version: str) -> str:
     return os.path.join(root, f"version={version}")
 
@@ -52,10 +59,9 @@ def commit_version(spark: SparkSession, root: str, name: str, version: str) -> N
 
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest committed version of `name`, or None when there is none."""
-    try:
-        catalog = spark.read.parquet(os.path.join(root, CATALOG))
-    except Exception:  # no catalog yet: nothing was ever saved here
+    if not path_exists(spark, os.path.join(root, CATALOG)):  # nothing was ever saved here
         return None
+    catalog = spark.read.parquet(os.path.join(root, CATALOG))
     row = catalog.where(F.col("name") == name).agg(F.max("version")).first()
     return row[0] if row else None
 

@@ -35,19 +35,21 @@ from visitlens.operators.features import extended_columns
 from visitlens.operators.merge import SESSION_KEY
 from visitlens.sources.model_store import namespace
 from visitlens.sources.tables import SCHEMAS, table_path
-from visitlens.sources.versions import append_batch, one_attempt_per_batch
+from visitlens.sources.versions import append_batch, one_attempt_per_batch, path_exists
 from visitlens.session import store_dir
 
-FILES_PER_BATCH = 1
 
+def stream_table(spark: SparkSession, table_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a file stream in file order; works for one file or a folder of part files.
 
-def stream_table(spark: SparkSession, table_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A table as a file stream in file order; works for one file or a folder of part files."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(table_dir, name) + "*")
-    )
+    `files_per_batch` throttles the stream; by default a batch takes all files that are there.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(table_dir, name)
+    # A single file can only be streamed through a pattern; this one matches the exact name.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_home(spark: SparkSession, table_dir: str, job: str) -> str:
@@ -82,10 +84,9 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:  # no batch has written yet: the input was empty
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)  # no batch has written yet: the input was empty
 
 
 # --- first sightings -------------------------------------------------------------------------
