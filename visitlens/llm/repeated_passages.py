@@ -90,7 +90,7 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """text_key, copy (least doc_id with that text) and the stretches of every text that is long enough."""
+    """text_key and the stretches of every text that is long enough."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,17 +170,17 @@ def _judge(pieces: DataFrame, length: int, shards: int, shard_bytes: int = SHARD
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """text_key and its repeated spans (start, end), for docs with text_key and text."""
     anchors = checkpoint(_anchors(docs, length))
-    place = F.struct("text_key", "first")
+    # Two numbers for each anchor tell whether it has more than one place.
+    place = F.xxhash64("text_key", "first")
     common = (anchors.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"))
               .where("a != b").select("anchor"))
     # Whole texts that occur again are settled without looking inside.
     wanted = anchors.join(common, "anchor", "left_semi")
-    one_each = docs.where(F.octet_length("text") >= length).groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    one_each = checkpoint(one_each)
-    single = docs.join(one_each.select("text_key", "doc_id"), ["text_key", "doc_id"], "left_semi")
+    long_texts = docs.where(F.octet_length("text") >= length)
+    one_each = long_texts.groupBy("text_key").agg(F.count("*").alias("copies"))
+    single = long_texts.select("text_key", "text").dropDuplicates(["text_key"])
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    judged = checkpoint(_judge(_stretches_of(single.dropDuplicates(["text_key"]), wanted, length), length, shards))
+    judged = checkpoint(_judge(_stretches_of(single, wanted, length), length, shards))
     open_windows = judged.where("digest is not null")
     again = open_windows.groupBy("digest", "check").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     late = open_windows.join(again, ["digest", "check"], "left_semi")
