@@ -121,47 +121,59 @@ def _stretches_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def _judge(pieces: DataFrame, length: int, shards: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Repeated spans (text_key, start, end), and digests of windows that are still open."""
 
-    def settle(rows: list[tuple]) -> pd.DataFrame:
+    kind = {"text_key": "int64", "start": "int64", "end": "int64", "digest": "Int64", "check": "Int64"}
+
+    def spans(rows: list[tuple], repeated: list[np.ndarray]) -> pd.DataFrame:
         made = []
-        for (_, key, first, piece), flags in zip(rows, repeated_windows([r[3] for r in rows], length)):
+        for (_, key, first, _), flags in zip(rows, repeated):
             for start, end in zip(*runs(flags)):
                 made.append((key, first + start, first + end - 1 + length, None, None))
-        return pd.DataFrame(made, columns=["text_key", "start", "end", "digest", "check"])
+        return pd.DataFrame(made, columns=list(kind)).astype(kind)
 
-    def postpone(rows: list[tuple]) -> pd.DataFrame:
-        made = []
-        for _, key, first, piece in rows:
-            raw = np.frombuffer(piece, dtype=np.uint8)
-            digest, check = string_hashes(raw, length, 1), string_hashes(raw, length, 2)
-            start = first + np.arange(len(digest))
-            made.append(pd.DataFrame({"text_key": key, "start": start, "end": start + length,
-                                      "digest": digest.view(np.int64), "check": check.view(np.int64)}))
-        return pd.concat(made)
+    def settle(rows: list[tuple]) -> pd.DataFrame:
+        return spans(rows, repeated_windows([r[3] for r in rows], length))
+
+    def postpone(rows: list[tuple]) -> Iterator[pd.DataFrame]:
+        """Settle windows that repeat within `rows`. One of each kind stays open, to be met by rows elsewhere."""
+        raws = [np.frombuffer(r[3], dtype=np.uint8) for r in rows]
+        digest, check = (np.concatenate([string_hashes(raw, length, seed) for raw in raws]) for seed in (1, 2))
+        order = np.lexsort((check, digest))
+        new = np.append(True, (np.diff(digest[order]) != 0) | (np.diff(check[order]) != 0))
+        group = np.cumsum(new) - 1
+        repeated = np.empty(len(order), dtype=bool)
+        repeated[order] = np.bincount(group)[group] > 1
+        sizes = np.array([len(raw) - length + 1 for raw in raws])
+        ends = np.cumsum(sizes)
+        yield spans(rows, np.split(repeated, ends[:-1]))
+        one = order[new]
+        row = np.searchsorted(ends, one, side="right")
+        start = one + (np.array([r[2] for r in rows]) - ends + sizes)[row]
+        yield pd.DataFrame({"text_key": np.array([r[1] for r in rows])[row], "start": start, "end": start + length,
+                            "digest": digest[one].view(np.int64), "check": check[one].view(np.int64)}).astype(kind)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kind = {"text_key": "int64", "start": "int64", "end": "int64", "digest": "Int64", "check": "Int64"}
         shard, group, anchor, size, own, large = [], [], None, 0, 0, False
         for batch in batches:
             for row in batch.itertuples(index=False, name=None):
                 if row[0] != anchor:
                     if large and group:
-                        yield postpone(group).astype(kind)
+                        yield from postpone(group)
                     elif not large:
                         shard, size = shard + group, size + own
                     if size >= shard_bytes:
-                        yield settle(shard).astype(kind)
+                        yield settle(shard)
                         shard, size = [], 0
                     anchor, group, own, large = row[0], [], 0, False
                 group.append(row)
                 own += len(row[3])
                 if own >= shard_bytes:
-                    yield postpone(group).astype(kind)
+                    yield from postpone(group)
                     group, own, large = [], 0, True
         if large and group:
-            yield postpone(group).astype(kind)
+            yield from postpone(group)
             group = []
         if shard or group:
-            yield settle(shard + group).astype(kind)
+            yield settle(shard + group)
 
     return (pieces.repartition(shards, "anchor").sortWithinPartitions("anchor")
             .mapInPandas(judge, "text_key long, start long, end long, digest long, check long"))
