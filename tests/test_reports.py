@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import rows_of_duck, rows_of_spark, same_rows
-from visitlens.plans import feature_tables, products, quality, traffic
+from visitlens.plans import feature_tables, model_studies, products, quality, traffic
 
 CASES = {
     "conversion_rate": (traffic.conversion_rate, traffic.CONVERSION_RATE_SQL),
@@ -46,6 +46,8 @@ CASES = {
     "utc_hour_traffic": (traffic.utc_hour_traffic, traffic.UTC_HOUR_TRAFFIC_SQL),
     "campaign_performance": (traffic.campaign_performance, traffic.CAMPAIGN_PERFORMANCE_SQL),
     "keyword_normalized_counts": (traffic.keyword_normalized_counts, traffic.KEYWORD_NORMALIZED_COUNTS_SQL),
+    "feature_drift": (model_studies.feature_drift, model_studies.FEATURE_DRIFT_SQL),
+    "products_bought_together": (products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "product_name_variants": (products.product_name_variants, products.PRODUCT_NAME_VARIANTS_SQL),
 }
 

@@ -77,3 +77,8 @@ def quality_band(auc: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def row_fingerprint(columns: list[str]) -> Column:
+    """SHA-256 of the whole row as JSON: equal rows, equal fingerprints."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)

@@ -32,14 +32,10 @@ def latest_exports(intraday: DataFrame) -> DataFrame:
 def new_intraday_rows(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     """Latest exports of keys the daily table does not have, in the daily schema."""
     latest = latest_exports(intraday)
-    span = intraday.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    # Only daily keys inside the export span can collide; the date filter reaches the scan.
-    daily_keys = (
-        daily.select(*SESSION_KEY)
-        .join(F.broadcast(span), F.col("date").between(F.col("lo"), F.col("hi")))
-        .select(*SESSION_KEY)
-        .distinct()
-    )
+    lo, hi = intraday.agg(F.min("date"), F.max("date")).first()
+    # Only daily keys inside the export span can collide; as literals, its dates reach the scan.
+    in_span = F.col("date").between(F.lit(lo).cast("string"), F.lit(hi).cast("string"))
+    daily_keys = daily.where(in_span).select(*SESSION_KEY).distinct()
     return latest.join(daily_keys, SESSION_KEY, "left_anti").select(*daily.columns)
 
 

@@ -22,6 +22,7 @@ from visitlens.functions.text import fold_text
 from visitlens.operators.features import checkout_progress
 from visitlens.operators.unnest import all_products, hit_products, unnest_hits, unnest_products
 from visitlens.plans.sql_parts import PROGRESS_SQL, cents_sql
+from visitlens.session import checkpoint
 from visitlens.sources.tables import read_sessions
 
 # --- top_products ---------------------------------------------------------------
@@ -287,3 +288,48 @@ def cart_abandonment(spark: SparkSession, table_dir: str) -> DataFrame:
         safe_ratio(carted_rows["abandoned_sessions"], carted_rows["carted_sessions"]).alias("abandonment_rate"),
     )
 
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+    SELECT DISTINCT fullVisitorId, visitId, p.productSKU AS sku
+    FROM (SELECT fullVisitorId, visitId, unnest(h.product) AS p
+          FROM (SELECT fullVisitorId, visitId, unnest(hits) AS h FROM web_sessions)
+          WHERE h.eCommerceAction.action_type = '6')
+    WHERE p.productSKU IS NOT NULL
+),
+n AS (SELECT sku, count(*) AS c FROM b GROUP BY 1),
+pairs AS (
+    SELECT x.sku AS sku_a, y.sku AS sku_b, count(*) AS c
+    FROM b x JOIN b y ON x.fullVisitorId = y.fullVisitorId AND x.visitId = y.visitId AND x.sku < y.sku
+    GROUP BY 1, 2
+)
+SELECT sku_a, sku_b, na.c AS baskets_a, nb.c AS baskets_b, pairs.c AS baskets_both,
+       CAST(pairs.c AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT fullVisitorId, visitId FROM b))
+           / (CAST(na.c AS DOUBLE) * nb.c) AS lift
+FROM pairs JOIN n na ON na.sku = sku_a JOIN n nb ON nb.sku = sku_b
+"""
+
+
+def products_bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of products bought in one visit, with how much more often than chance (lift).
+
+    A visit's products are gathered once, so pairs are made inside its basket and not by a join.
+    """
+    bought = hit_products(read_sessions(spark, table_dir), ["fullVisitorId", "visitId"]).where(
+        (F.col("action_type") == PURCHASE_ACTION) & F.col("p.productSKU").isNotNull())
+    baskets = checkpoint(bought.groupBy("fullVisitorId", "visitId").agg(
+        F.sort_array(F.collect_set("p.productSKU")).alias("skus")).select("skus"))
+    held = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.select("skus", F.posexplode("skus").alias("at", "sku_a"))
+        .select("sku_a", F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("sku_b"))
+        .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets_both"))
+    )
+    return (
+        pairs.join(held.select(F.col("sku").alias("sku_a"), F.col("n").alias("baskets_a")), "sku_a")
+        .join(held.select(F.col("sku").alias("sku_b"), F.col("n").alias("baskets_b")), "sku_b")
+        .crossJoin(baskets.agg(F.count(F.lit(1)).alias("_all")))
+        .select("sku_a", "sku_b", "baskets_a", "baskets_b", "baskets_both",
+                (F.col("baskets_both").cast("double") * F.col("_all")
+                 / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.functions.columns import PURCHASE_ACTION, session_id
+from visitlens.functions.columns import PURCHASE_ACTION, row_fingerprint, session_id
 from visitlens.sources.tables import read_sessions
 
 SESSION_QUALITY_REPORT_SQL = """
@@ -65,27 +65,24 @@ def _simple_checks() -> dict:
 
 
 def session_quality_report_of(sessions: DataFrame) -> DataFrame:
-    """One row per check with the rows it affects and the table's row count."""
-    simple = sessions.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).cast("long").alias(name)
-          for name, cond in _simple_checks().items()],
-    )
-    repeated = (
-        sessions.groupBy(*sessions.columns)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("repeated_row"))
-    )
-    continued = (
-        sessions.groupBy("fullVisitorId", "visitId", "date")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy("fullVisitorId", "visitId")
-        .agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("dates"))
-        .agg(F.coalesce(F.sum(F.when(F.col("dates") > 1, F.col("c"))), F.lit(0)).cast("long")
-             .alias("continued_session"))
+    """One row per check with the rows it affects and the table's row count.
+
+    One scan: each row shrinks to its keys, a fingerprint and its failed checks before any shuffle.
+    """
+    checks = _simple_checks()
+    flags = [F.coalesce(cond, F.lit(False)).cast("int").alias(name) for name, cond in checks.items()]
+    distinct = sessions.select(
+        "fullVisitorId", "visitId", "date", row_fingerprint(sessions.columns).alias("_row"), *flags
+    ).groupBy("fullVisitorId", "visitId", "date", "_row", *checks).agg(F.count(F.lit(1)).alias("c"))
+    visits = distinct.groupBy("fullVisitorId", "visitId").agg(
+        F.sum("c").alias("total_rows"),
+        F.sum(F.col("c") - 1).alias("repeated_row"),
+        F.when(F.min("date") < F.max("date"), F.sum("c")).alias("continued_session"),
+        *[F.sum(F.col("c") * F.col(name)).alias(name) for name in checks],
     )
-    wide = simple.crossJoin(repeated).crossJoin(continued)
-    names = ["repeated_row", "continued_session", *_simple_checks()]
+    wide = visits.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+                        for name in ("total_rows", "repeated_row", "continued_session", *checks)])
+    names = ["repeated_row", "continued_session", *checks]
     stacked = ", ".join(f"'{name}', {name}" for name in names)
     return wide.select(
         F.expr(f"stack({len(names)}, {stacked}) AS (check, rows_affected)"), "total_rows"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from visitlens import LABEL
 from visitlens.functions.columns import (
+    row_fingerprint,
     has_hits,
     is_first_visit,
     is_return_purchase,
@@ -149,11 +150,6 @@ def stream_conversion_rate(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- daily summary ------------------------------------------------------------------------------
 
-def row_fingerprint(columns: list[str]) -> F.Column:
-    """SHA-256 of the whole row as JSON: equal rows, equal fingerprints."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
 def stream_daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-date sessions, bounces, transactions and revenue, exact repeats dropped across batches.
 
