@@ -108,9 +108,11 @@ def test_revenue_regression_is_least_squares(spark):
     assert got["r2"] == pytest.approx(r2, rel=1e-6)
 
 
-def test_revenue_regression_refuses_collinear_features(spark, sf_dir):
-    with pytest.raises(models.ModelError):
-        ml_jobs.ml_linear_revenue(spark, sf_dir).collect()
+def test_revenue_regression_refuses_collinear_features(spark):
+    rows = spark.range(1, 9).selectExpr("id * 3.5D AS revenue", "double(id) AS pageviews", "id * 2.0D AS time_on_site",
+                                        "6.0D AS latest_ecommerce_progress")
+    with pytest.raises(models.ModelError, match="collinear"):
+        ml_jobs.fit_revenue_model(rows)
 
 
 def test_targeting_campaign_list(spark, sf_dir):
