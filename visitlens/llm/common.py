@@ -6,10 +6,14 @@ column of the same name as a result column is replaced, others pass through.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+SLICE_ROWS = 256
 
 
 def read_documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -29,3 +33,10 @@ def source_key(source: Column) -> Column:
 def held_out(doc_id: Column) -> Column:
     """True for the third of documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small pieces, so that few texts at a time become Python strings."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)

@@ -17,10 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from visitlens.llm.common import in_slices
 from visitlens.session import checkpoint
 
 SPACE = np.zeros(256, dtype=bool)
@@ -33,6 +35,8 @@ LEADERS = 2
 # Buckets of at most so many members are checked pair by pair, larger ones in blocks.
 PAIRED_MEMBERS = 32
 BLOCK_MEMBERS = 512
+# Types of set_id, n_shingles, bands and signature.
+SIGNED = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
 
 
 @dataclass(frozen=True)
@@ -109,11 +113,11 @@ def pack_low_bits(values: np.ndarray) -> bytes:
 def signatures(docs: DataFrame, plan: Plan) -> DataFrame:
     """doc_id, set_id (NULL without words), n_shingles, bands and the packed signature of each row."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = mix(np.arange(plan.bands, dtype=np.uint64))
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
-            for text in batch["text"]:
+            for text in batch.column("text").to_pylist():
                 own = shingles(text, plan.shingle_words)
                 if not len(own):
                     rows.append((None, 0, None, None))
@@ -123,14 +127,12 @@ def signatures(docs: DataFrame, plan: Plan) -> DataFrame:
                 for row in least.reshape(plan.bands, plan.rows).T:
                     keys = mix(keys * BASE + row)
                 rows.append((set_id(own), len(own), keys.view(np.int64), pack_low_bits(least)))
-            made = pd.DataFrame(rows, columns=["set_id", "n_shingles", "bands", "signature"], dtype=object)
-            # Not by way of floating point, which has no room for 64-bit ids.
-            made["set_id"] = pd.array([row[0] for row in rows], dtype="Int64")
-            made.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield made
+            made = [pa.array(column, kind) for column, kind in zip(zip(*rows), SIGNED)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made],
+                                             ["doc_id", "set_id", "n_shingles", "bands", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         sign, f"doc_id {kind}, set_id long, n_shingles long, bands array<long>, signature binary")
 
 
@@ -142,14 +144,15 @@ def set_id(hashes: np.ndarray) -> int:
 def full_sets(docs: DataFrame, plan: Plan) -> DataFrame:
     """set_id and its shingle hashes, computed again for the few documents that need a check."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own = [shingles(t, plan.shingle_words) for t in batch["text"]]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            own = [shingles(t, plan.shingle_words) for t in batch.column("text").to_pylist()]
             own = [s for s in own if len(s)]
-            yield pd.DataFrame({"set_id": np.array([set_id(s) for s in own], dtype=np.int64),
-                                "shingles": [s.view(np.int64) for s in own]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_id(s) for s in own], pa.int64()),
+                 pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    return docs.select("text").mapInPandas(read, "set_id long, shingles array<long>")
+    return docs.select("text").mapInArrow(read, "set_id long, shingles array<long>")
 
 
 @F.pandas_udf(DoubleType())
