@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_duck, rows_of_spark, same_rows
+from visitlens.operators import metrics
 from visitlens.plans import score_reports as sr
 
 CASES = {
@@ -38,6 +41,19 @@ def test_approx_auc_is_close(spark, sf_dir):
         assert abs(row["approx_auc"] - exact[row["model_name"]]) <= 0.005
 
 
+def test_approx_auc_of_closely_packed_scores(spark):
+    # Made-up scores: nearly all within three ten-thousandths, a few far off, and one value that a third share.
+    rng = np.random.default_rng(4)
+    label = (rng.random(20_000) < 0.05).astype(int)
+    score = 0.0070 + 0.0003 * np.clip(rng.normal(0.4 + 0.2 * label, 0.2), 0, 1)
+    score[::3], score[:9] = 0.0071, 0.9
+    rows = pd.DataFrame({"model": "m", "score": score, "label": label})
+    table = spark.createDataFrame(rows)
+    got = metrics.approx_auc_table(table, ["model"]).first()
+    assert got["rows"] == len(rows)
+    assert abs(got["approx_auc"] - metrics.auc_table(table, ["model"]).first()["roc_auc"]) <= 0.002
+
+
 def test_lift_laws(spark, sf_dir):
     rows = sr.targeting_lift(spark, sf_dir).where(F.col("fraction") == 1.0).collect()
     assert rows

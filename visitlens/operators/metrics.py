@@ -194,15 +194,21 @@ def calibration_bands(scored: DataFrame, group_cols: list[str], tie_cols: list[s
     )
 
 
-def approx_auc_table(scored: DataFrame, group_cols: list[str], resolution: int = 20000,
+def approx_auc_table(scored: DataFrame, group_cols: list[str], buckets: int = 1024,
                      score_col: str = "score", label_col: str = "label") -> DataFrame:
-    """AUC over scores bucketed to 1/resolution; per-group work is bounded by the bucket count.
+    """AUC over scores bucketed at each group's quantiles; per-group work is bounded by the bucket count.
 
-    Only pairs that fall in one bucket are miscounted (as ties), so the error is
-    at most half the share of such pairs.
+    Only pairs that fall in one bucket are miscounted (as ties). Buckets hold about equally
+    many rows however closely the scores are packed, so the error is about 1/buckets at most.
     """
-    bucket = F.least(F.greatest(F.floor(F.col(score_col) * resolution), F.lit(0)), F.lit(resolution))
-    bucketed = scored.select(*group_cols, bucket.cast("double").alias("_b"), label_col)
+    scored = checkpoint(scored.select(*group_cols, score_col, label_col))
+    shares = [i / buckets for i in range(1, buckets)]
+    edges = scored.groupBy(*group_cols).agg(F.percentile_approx(score_col, shares, 10 * buckets).alias("_edges"))
+    # Binary search for the number of edges that are not above the score.
+    steps = F.array(*[F.lit(2**bit) for bit in reversed(range(buckets.bit_length()))])
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_edges", at + step - 1) <= F.col(score_col), at + step).otherwise(at))
+    bucketed = scored.join(edges, group_cols).select(*group_cols, bucket.cast("double").alias("_b"), label_col)
     return auc_table(bucketed, group_cols, "_b", label_col).select(
         *group_cols, F.col("roc_auc").alias("approx_auc"), "rows"
     )

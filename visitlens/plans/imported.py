@@ -16,10 +16,14 @@ import json
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitlens import EVAL_WINDOW
+from visitlens.operators import features as feats
+from visitlens.sources.tables import read_sessions
+
 ACTIVATIONS = {
     "relu": lambda x: np.maximum(x, 0.0),
     "sigmoid": lambda x: 0.5 * (1.0 + np.tanh(0.5 * x)),
@@ -62,3 +66,17 @@ def score_with_weights(rows: DataFrame, spec: dict, prob_col: str = "prob",
                                 input_tensor_shapes=[[len(spec["inputs"])]])
     inputs = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in spec["inputs"]])
     return rows.withColumn(prob_col, network(inputs))
+
+
+def score_first_visits(spark: SparkSession, table_dir: str, weights_path: str,
+                       window: tuple[str, str] = EVAL_WINDOW) -> DataFrame:
+    """Score the window's first visits with the weights document at `weights_path` (a one-line text file).
+
+    The document's inputs are names of numeric feature columns.
+    """
+    spec = parse_weights(spark.read.text(weights_path).first()[0])
+    scored = score_with_weights(feats.features_extended(read_sessions(spark, table_dir), window), spec, "prob")
+    return scored.select(
+        *feats.EXTENDED_COLUMNS, "prob",
+        F.when(F.col("prob") > 0.5, 1).otherwise(0).cast("long").alias("predicted"),
+    )
