@@ -204,6 +204,21 @@ def test_licenses_in_any_spelling(spark):
     assert sorted(map(tuple, found)) == [(0, "MIT", True), (1, "Apache-2.0", False)]
 
 
+def test_full_licenses_and_other_notices(spark):
+    terms = licenses.license_text("Apache-2.0").split("END OF TERMS")[0]
+    regents = licenses.license_text("BSD-3-Clause").replace("the copyright holder nor", "the University nor").replace("3. ", "* ")
+    header = "\n".join(["# Licensed under the Apache License, Version 2.0 (the \"License\");", "# you may not use this file except in",
+                        "# compliance with the License. You may obtain a copy", "# of the License at", "#", "# somewhere"])
+    rows = {terms: ("Apache-2.0", True), regents: ("BSD-3-Clause", True), header: ("Apache-2.0", False)}
+    for name in ("BSD-2-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"):
+        rows[" ".join(licenses.license_text(name).split("\n")[:1]) + "\n" + "\n".join(licenses.license_text(name).split("\n")[1:]).upper()] = (name, True)
+    rows |= {"a\nThis project is distributed under the terms of the GNU GPL v3.\nb": ("GPL-3.0", False),
+             "a\nSPDX-License-Identifier: BSD-3-Clause": ("BSD-3-Clause", False), "a\nReleased under GPLv2+": ("GPL-2.0-or-later", False),
+             "a\nThis article is available under the Creative Commons Attribution-ShareAlike 4.0 licence.": ("CC-BY-SA-4.0", False)}
+    found = licenses.find_licenses(table(spark, list(rows)), licenses.known_licenses(spark)).collect()
+    assert sorted(map(tuple, found)) == [(i, *expected) for i, expected in enumerate(rows.values())]
+
+
 def test_lines_are_judged_before_documents(spark):
     article = "\n".join(f"Line {i} of a plain story about river number {i} and its {i} boats." for i in range(20))
     rows = ["Home | News | Shop | Help\n" + article, article.replace(" ", "!! "), article + "\n" + article, "too short",

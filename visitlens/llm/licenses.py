@@ -1,85 +1,113 @@
 """Find licences by the digest of their canonical text.
 
 A text and a known licence are the same if they differ only in case, punctuation,
-white space, copyright lines or equivalent spellings. Both are brought to one
-canonical form and compared by SHA-256, so matching is a join on equal digests.
+white space, list marks, copyright lines, the holder's name or equivalent spellings. Both
+are brought to one canonical form and compared by SHA-256, so matching is a join on equal
+digests. The folder `license_texts` holds the full texts, one file for each SPDX identifier,
+and `notices.json` the licences' names and the standard headers of source files.
 """
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TEXTS = Path(__file__).with_name("license_texts")
 # Spellings that mean the same in a licence, as lower-case words: what is replaced, and by what.
-EQUIVALENT = (("licence", "license"), ("sublicence", "sublicense"), ("sub license", "sublicense"),
-              ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"), ("http", "https"), ("merchantibility", "merchantability"))
+EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sublicence", "sublicense"), ("sub license", "sublicense"),
+              ("non commercial", "noncommercial"), ("share alike", "sharealike"), ("no derivatives", "noderivatives"),
+              ("copyright owner", "copyright holder"), ("http", "https"), ("merchantibility", "merchantability"),
+              ("version", ""), ("v", ""), ("v1", "1"), ("v2", "2"), ("v3", "3"), ("v4", "4"))
+# Parts that each user of a licence words for himself or that its publisher has changed over time.
+VARIABLE = ((r"\bneither the names? of .{1,150}? nor the names of (?:its |their |any |the )?", "neither the name of the holder nor the names of "),
+            (r"\bsoftware is provided by .{1,150}? as is\b", "software is provided by the holder as is"),
+            (r"\bin no event shall .{1,150}? be liable\b", "in no event shall the holder be liable"),
+            (r"\b(?:51 franklin st(?:reet)? (?:fifth floor|suite 500) boston ma 02110 1301|59 temple place(?: suite 330)? boston ma 02111 1307"
+             r"|675 mass ave cambridge ma 02139) usa\b ?", ""))
+# The start of a notice that puts a work under a licence, and what may follow the licence's name.
+NOTICE = (r"^(?:(?:(?:this|the|all) (?:[\p{L}\p{N}]+ ){1,4}(?:is|are) )?(?:(?:dual )?licensed|released|distributed|published|(?:made )?available)"
+          r" under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?|(?:spdx )?license (?:identifier )?)"
+          r"(.{1,150}?)(?: license)?(?: https .{1,150})?(?: see (?:the )?license(?: file| txt| md)* for (?:more )?(?:details|information))?$")
 COPYRIGHT_LINE = r"^(?:copyright|c|all rights reserved)\b(?:.*\b\d{4}\b.*|)$"
 
-MIT = """The MIT License
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-ISC = """ISC License
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
-# Licence names are SPDX identifiers. Full texts, and notices that put a work under a licence.
-KNOWN = (
-    ("MIT", MIT), ("MIT", MIT.replace("The MIT License\n", "MIT License\n")), ("MIT", MIT.split("\n", 1)[1]),
-    ("ISC", ISC), ("ISC", ISC.split("\n", 1)[1]),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
+def license_text(name: str) -> str:
+    """The full text of a licence by its SPDX identifier."""
+    return (TEXTS / f"{name}.txt").read_text(encoding="utf-8")
 
 
-def canonical_lines(text: Column) -> Column:
-    """Each line as lower-case words with single spaces in one spelling; copyright lines are empty."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
-    words = F.replace(words, F.lit("\n"), F.lit(" \n "))
+MIT = license_text("MIT")
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of each known licence and notice.
+
+    A full text is known with and without what follows its terms (how to apply them), a short
+    one also with its name as a heading.
+    """
+    notices = json.loads((TEXTS / "notices.json").read_text(encoding="utf-8"))
+    known = [tuple(header) for header in notices["headers"]]
+    for license, names in notices["names"].items():
+        known += [(license, f"Licensed under the {name}") for name in names]
+    for file in sorted(TEXTS.glob("*.txt")):
+        text, end = license_text(file.stem), "END OF TERMS AND CONDITIONS"
+        terms = text.split(end)[0]
+        known += [(file.stem, t) for t in {text, terms, terms + end if end in text else text}]
+        if len(text) < 3000:
+            headings = [h for name in notices["names"][file.stem] for h in (f"{name} License", f"The {name} License", name)]
+            known += [(file.stem, f"{heading}\n{text}") for heading in [*headings, f"The {file.stem} License ({file.stem})"]]
+    return known
+
+
+def same_words(words: Column) -> Column:
+    """Lower-case words in one spelling."""
+    words = F.concat(F.lit(" "), words, F.lit(" "))
     for found, same in EQUIVALENT:
-        words = F.replace(words, F.lit(f" {found} "), F.lit(f" {same} "))
+        words = F.replace(words, F.lit(f" {found} "), F.lit(f" {same} " if same else " "))
+    return F.trim(words)
+
+
+def canonical_lines(text: Column) -> Column:
+    """Each line as lower-case words with single spaces, without list marks; copyright lines are empty."""
+    text = F.regexp_replace(text, r"(?im)^(?!\(c\))[^\p{L}\p{N}\n]*(?:\d{1,2}|\p{L}|[ivx]{2,4})(?:\.\d{1,2})?[.)](?=\s)", "")
+    text = F.regexp_replace(text, r"(?<=\d)\+", " or later")
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     return F.transform(F.split(words, "\n", -1), lambda line: F.when(
         F.trim(line).rlike(COPYRIGHT_LINE), F.lit("")).otherwise(F.trim(line)))
 
 
 def canonical(lines: Column) -> Column:
-    """The words of all lines as one string."""
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    """The words of all lines as one string, in one spelling and with one wording of notices."""
+    words = same_words(F.array_join(F.filter(lines, lambda line: line != ""), " "))
+    for found, same in VARIABLE:
+        words = F.regexp_replace(words, found, same)
+    return F.regexp_replace(words, NOTICE, "licensed under $1")
 
 
-def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
+def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """license and digest of each known text."""
-    table = spark.createDataFrame(list(texts), "license string, text string")
+    table = spark.createDataFrame(known_texts() if texts is None else list(texts), "license string, text string")
     return table.select("license", F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """doc_id, license and `whole_text` for each licence text that a document is or holds as a line.
+    """doc_id, license and `whole_text` for each licence text that a document is or holds as a line or paragraph.
 
-    Every whole text and every line of it is looked up. A document with several licences has
-    a row for each; one without, or with a NULL text, has none. `known` is a list that people
+    Every whole text, every paragraph and every line of it is looked up. A document with several
+    licences has a row for each; one without, or with a NULL text, has none. In a text that is a
+    licence as a whole, the sample notices count as part of it. `known` is a list that people
     keep, a few thousand rows at most, and so is sent to every executor.
     """
     lines = docs.where("text is not null").select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), canonical(F.col("lines")).alias("part")))
-    each = F.transform(F.filter("lines", lambda line: line != ""),
-                       lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
-    parts = (lines.select("doc_id", F.inline(F.concat(whole, each)))
-             .select("doc_id", "whole", F.sha2("part", 256).alias("digest")))
-    return (parts.join(F.broadcast(known), "digest").groupBy("doc_id", "license")
-            .agg(F.max("whole").alias("whole_text")))
+    paragraphs = F.filter(F.split(F.array_join("lines", "\n"), "\n\n+"), lambda part: part.contains("\n"))
+    parts = (lines.select("doc_id", F.sha2(canonical(F.col("lines")), 256).alias("text_digest"),
+                          F.concat(F.array(F.lit(None)), paragraphs, F.array_distinct("lines")).alias("parts"))
+             .select("doc_id", "text_digest", F.explode("parts").alias("part"))
+             .select("doc_id", "text_digest", F.col("part").isNull().alias("whole"), F.coalesce(
+                 F.sha2(canonical(F.split("part", "\n")), 256), "text_digest").alias("digest")))
+    found = (parts.join(F.broadcast(known), "digest").groupBy("doc_id", "text_digest")
+             .agg(F.collect_set(F.struct("license", "whole")).alias("found"), F.max("whole").alias("is_license")))
+    return (found.select("doc_id", "is_license", F.inline("found")).where("whole or not is_license")
+            .groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text")))
