@@ -219,6 +219,20 @@ def test_full_licenses_and_other_notices(spark):
     assert sorted(map(tuple, found)) == [(i, *expected) for i, expected in enumerate(rows.values())]
 
 
+def test_copyright_lines_with_and_without_a_year(spark):
+    held = ["© 2020 Jane Doe", "Copyright (c) Jane Doe", "Copyright (c) <year> <copyright holders>", "(c) 2020 Jane Doe", "Copyright 2020 Jane Doe",
+            "Copyright © Jane Doe. All rights reserved.", "# Copyright Jane Doe", "COPYRIGHT (C) 2020 JANE DOE\nAll rights reserved."]
+    rows = [f"{line}\n\n{licenses.license_text(name)}" for line in held for name in ("MIT", "ISC")]
+    # Wrapped so that lines begin with "copyright notice" and "COPYRIGHT HOLDERS".
+    rows += [licenses.license_text("MIT").replace("\n", " ").replace("copyright", "\ncopyright").replace("COPYRIGHT", "\nCOPYRIGHT"),
+             licenses.license_text("ISC").replace("\n", " ").replace("copyright", "\ncopyright")]
+    found = licenses.find_licenses(table(spark, rows), licenses.known_licenses(spark)).collect()
+    assert sorted(map(tuple, found)) == [(i, ("MIT", "ISC")[i % 2], True) for i in range(len(rows))]
+    kept = ["copyright notice and this", "COPYRIGHT HOLDERS BE LIABLE", "copyright license to reproduce", "(c) You must retain"]
+    lines = table(spark, kept).select(licenses.canonical_lines(F.col("text"))[0]).collect()
+    assert all(r[0] for r in lines)
+
+
 def test_lines_are_judged_before_documents(spark):
     article = "\n".join(f"Line {i} of a plain story about river number {i} and its {i} boats." for i in range(20))
     rows = ["Home | News | Shop | Help\n" + article, article.replace(" ", "!! "), article + "\n" + article, "too short",
