@@ -188,6 +188,24 @@ def test_surrogates_keep_identity_and_form(spark):
     assert other[0] != out[0]
 
 
+def test_forms_of_numbers_and_addresses(spark):
+    # Made-up numbers and addresses for the test.
+    private = ["212-555-0134", "212.555.0134", "(212) 555 0134", "1-212-555-0134", "030 1234567", "030/1234567", "020 7946 0958", "01 23 45 67 89",
+               "3782 822463 10005", "3782-822463-10005", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19",
+               "2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a"]
+    plain = ["2020-01-02", "01.02.2020", "01/02/2020", "05/2020", "12:30:45", "1,234,567.89", "1 234 567", "3.14159", "0.05 1234", "x[1::2]", "std::a1",
+             "10 000 000", "pages 100-200", "2019-2020", "version 1.2.3"]
+    rows = [f"see {value} there" for value in private + plain]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(table(spark, rows), "key").collect()}
+    for i, value in enumerate(private):
+        assert value not in out[i] and out[i].startswith("see ") and out[i].endswith(" there"), (value, out[i])
+        if ":" not in value:
+            assert [c for c in out[i][4:-6] if not c.isalnum()] == [c for c in value if not c.isalnum()]
+            kept = [a for a, b in zip(out[i][4:-6], value) if a == b and a.isdigit()]
+            assert len(kept) < len(value) / 2, (value, out[i])
+    assert [out[i] for i in range(len(private), len(rows))] == rows[len(private):]
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     few = lambda kind, original, digest: F.conv(F.substring(digest, 1, 1), 16, 10)
     monkeypatch.setattr(surrogates, "surrogate_of", few)

@@ -29,8 +29,13 @@ SYLLABLES_CYRILLIC = ("ба", "де", "фи", "го", "ку", "ла", "ме", "
 PATTERNS = {
     "email": r"(?<![^\s\"'()<>,;:=])[^\s\"'()<>,;:=@]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
-    "number": r"(?<!\d)(?:(?:\d{4}[ -]){3}\d{4}|\d{13,19}|\d{3}-\d{2}-\d{4})(?!\d)",
+    "ip6": r"(?<![\w:.])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?=[\da-fA-F:]*::)(?=[a-fA-F:]*\d)[\da-fA-F]{3,4}:(?:[\da-fA-F]{0,4}:){1,6}[\da-fA-F]{0,4})(?![\w:])",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?(?=[A-Z ]{0,8}\d)[A-Z\d]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?(?!\w)",
+    # International; North American; then national forms with a leading zero, told from dates by the length of their groups.
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?<!\d)(?<!\d[.,/-])(?:(?:1[ .-])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+             r"|\(?0\d{1,4}\)?[ /-]{1,3}\d{5,8}|\(?0\d{2,4}\)?[ /-]{1,3}\d{3,4}(?:[ -]\d{2,5}){1,3}|0\d(?:[ .-]\d\d){4})(?!\d|[.,/-]\d)",
+    "number": r"(?<!\d)(?:(?:\d{4}[ -]){3}\d{4}|3[47]\d\d[ -]\d{6}[ -]\d{5}|\d{13,19}|\d{3}-\d{2}-\d{4})(?!\d)",
     "secret": r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]{20,}+",
     "name": r"\b(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
@@ -48,7 +53,7 @@ def may_hold(text: Column) -> Column:
 def kind_of(mention: Column) -> Column:
     """The kind of a found mention; a secret has no other kind's form."""
     kind = F.lit("secret")
-    for name in ("name", "number", "phone", "ip", "email"):
+    for name in ("name", "number", "phone", "iban", "ip6", "ip", "email"):
         kind = F.when(mention.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
@@ -56,6 +61,8 @@ def kind_of(mention: Column) -> Column:
 def identity(kind: Column, mention: Column) -> Column:
     """What all mentions of one thing have in common: digits, a lower-case address, a surname."""
     return (F.when(kind.isin("phone", "number"), F.regexp_replace(mention, r"\D", ""))
+            .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
+            .when(kind == "ip6", F.regexp_replace(F.lower(mention), r"\b0+(?=[\da-f])", ""))
             .when(kind == "email", F.lower(mention))
             .when(kind == "name", F.lower(F.regexp_extract(mention, r"(\S+)$", 1))).otherwise(mention))
 
@@ -93,6 +100,8 @@ def surrogate_of(kind: Column, original: Column, digest: Column) -> Column:
             .when(kind == "email", F.concat(_like(F.substring_index(original, "@", 1), digest), F.lit("@"),
                                             _like(F.lit("xxxxxx"), F.reverse(digest)), F.lit(".example.org")))
             .when(kind == "ip", F.concat_ws(".", *octets))
+            .when(kind == "ip6", F.concat_ws(":", F.lit("2001"), F.lit("db8"), *[F.substring(digest, 1 + 4 * i, 4) for i in range(6)]))
+            .when(kind == "iban", F.concat(F.substring(original, 1, 2), F.upper(_like(F.substr(original, F.lit(3)), digest))))
             .when(kind == "name", F.when(_cyrillic(original), surname(SYLLABLES_CYRILLIC)).otherwise(surname(SYLLABLES)))
             .otherwise(_like(original, digest)))
 
@@ -103,6 +112,10 @@ def render(kind: Column, mention: Column, surrogate: Column, key: str) -> Column
         before = F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), r"\D", ""))
         return F.when(char.rlike(r"\d"), F.substr(surrogate, before + 1, F.lit(1))).otherwise(char)
 
+    def sign(char: Column, i: Column) -> Column:
+        before = F.length(F.replace(F.substr(mention, F.lit(1), i), F.lit(" "), F.lit("")))
+        return F.when(char == " ", char).otherwise(F.substr(surrogate, before + 1, F.lit(1)))
+
     title = F.substring_index(mention, " ", 1)
     given = F.regexp_extract(mention, r"^\S+ (\S+) \S+$", 1)
     drawn = F.substring(F.sha2(F.concat(F.lit(key), given), 256), 1, 4)
@@ -113,6 +126,7 @@ def render(kind: Column, mention: Column, surrogate: Column, key: str) -> Column
 
     first = F.when(given == "", F.lit(None)).when(_cyrillic(given), names(GIVEN_CYRILLIC)).otherwise(names(GIVEN))
     return (F.when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(mention, ""), digit), ""))
+            .when(kind == "iban", F.array_join(F.transform(F.split(mention, ""), sign), ""))
             .when(kind == "name", F.concat_ws(" ", title, first, F.initcap(surrogate)))
             .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate))
 
@@ -142,8 +156,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """The same rows and columns, with personal data in `text` replaced.
 
-    Found are mail addresses, secrets, IP addresses, phone, card and social security
-    numbers, and names after a title. NULL and empty texts, and texts without any of these, stay as
+    Found are mail addresses, secrets, IP addresses, phone, card, bank account and social
+    security numbers, and names after a title. NULL and empty texts, and texts without any of these, stay as
     they are. Equal texts are worked on once. All rows are returned, repeated ones too.
     """
     body = F.col(f"`{text}`")
