@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -206,6 +207,18 @@ def test_forms_of_numbers_and_addresses(spark):
     assert [out[i] for i in range(len(private), len(rows))] == rows[len(private):]
 
 
+def test_whole_names_are_replaced(spark):
+    # Made-up people for the test.
+    names = ["Mr McDonald", "Mr McGregor", "Mr Jean-Paul Sartre", "Mr John Adam Smith", "Mrs O'Neill", "Mr. J. R. Ewing", "Herr Ludwig van der Berg", "Ms Smith-Jones"]
+    rows = [f"then {name} left" for name in names] + ["then Mr McDonald's dog left"]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(table(spark, rows), "key").collect()}
+    for i, name in enumerate(names):
+        words = out[i].split()
+        assert words[0] == "then" and words[1] == name.split()[0] and words[-1] == "left"
+        assert not set(re.findall(r"\w{3,}", name)[1:]) & set(re.findall(r"\w+", out[i])), out[i]
+    assert out[0].split()[2] != out[1].split()[2] and out[8] == out[0].replace(" left", "'s dog left")
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     few = lambda kind, original, digest: F.conv(F.substring(digest, 1, 1), 16, 10)
     monkeypatch.setattr(surrogates, "surrogate_of", few)

@@ -25,6 +25,11 @@ GIVEN_CYRILLIC = {"male": ("Адам", "Борис", "Виктор", "Глеб",
 SYLLABLES = ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "wo", "zu", "ha")
 SYLLABLES_CYRILLIC = ("ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "во", "зу", "ха")
 
+# A word of a name, with inner capitals, apostrophes and hyphens but no possessive 's; an initial; words between names.
+NAME_WORD = r"(?:\p{Ll}{1,2}['’])?\p{Lu}(?:\p{L}|\p{M}|['’-](?!s\b)(?=\p{L}))+(?!\p{L})"
+INITIAL = r"\p{Lu}(?:\.-?(?= ?\p{Lu})|(?= \p{Lu}))"
+PARTICLE = r"(?:van|von|vom|zu|zum|zur|de|der|den|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten|y|e)"
+
 # The kinds in the order in which they are tried at each place.
 PATTERNS = {
     "email": r"(?<![^\s\"'()<>,;:=])[^\s\"'()<>,;:=@]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -37,7 +42,8 @@ PATTERNS = {
              r"|\(?0\d{1,4}\)?[ /-]{1,3}\d{5,8}|\(?0\d{2,4}\)?[ /-]{1,3}\d{3,4}(?:[ -]\d{2,5}){1,3}|0\d(?:[ .-]\d\d){4})(?!\d|[.,/-]\d)",
     "number": r"(?<!\d)(?:(?:\d{4}[ -]){3}\d{4}|3[47]\d\d[ -]\d{6}[ -]\d{5}|\d{13,19}|\d{3}-\d{2}-\d{4})(?!\d)",
     "secret": r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]{20,}+",
-    "name": r"\b(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": r"\b(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? "
+            + f"(?:(?:{INITIAL}|{NAME_WORD}|{PARTICLE}(?= (?:{PARTICLE} )*\\p{{Lu}})) ?){{0,7}}(?<= ){NAME_WORD}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
