@@ -219,6 +219,17 @@ def test_whole_names_are_replaced(spark):
     assert out[0].split()[2] != out[1].split()[2] and out[8] == out[0].replace(" left", "'s dog left")
 
 
+def test_given_names_stay_distinct(spark):
+    # Made-up people for the test: more given names than there are common ones to draw.
+    given = [a + b for a in ("Jo", "Pa", "Ri", "Ste", "To") for b in ("han", "vel", "mon", "lin", "ras", "dor")]
+    rows = [f"then Mr {name} Novak left" for name in given] + ["then Mr Johan Pavel Novak left", "then Mr Johan van Novak left"]
+    out = {r["doc_id"]: r["text"].split() for r in surrogates.replace_personal_data(table(spark, rows), "key").collect()}
+    assert len({out[i][2] for i in range(len(given))}) == len(given)
+    assert len({out[i][3] for i in range(len(given))}) == 1
+    assert out[len(given)][2:5] == [out[given.index("Johan")][2], out[given.index("Pavel")][2], out[0][3]]
+    assert out[len(given) + 1][2] == out[0][2] and out[len(given) + 1][3] != out[0][3]
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     few = lambda kind, original, digest: F.conv(F.substring(digest, 1, 1), 16, 10)
     monkeypatch.setattr(surrogates, "surrogate_of", few)

@@ -28,6 +28,7 @@ SYLLABLES_CYRILLIC = ("ба", "де", "фи", "го", "ку", "ла", "ме", "
 # A word of a name, with inner capitals, apostrophes and hyphens but no possessive 's; an initial; words between names.
 NAME_WORD = r"(?:\p{Ll}{1,2}['’])?\p{Lu}(?:\p{L}|\p{M}|['’-](?!s\b)(?=\p{L}))+(?!\p{L})"
 INITIAL = r"\p{Lu}(?:\.-?(?= ?\p{Lu})|(?= \p{Lu}))"
+SURNAME = r"((?:(?<= )\p{Ll}+ )*(?<= )\S+)$"
 PARTICLE = r"(?:van|von|vom|zu|zum|zur|de|der|den|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten|y|e)"
 
 # The kinds in the order in which they are tried at each place.
@@ -70,7 +71,15 @@ def identity(kind: Column, mention: Column) -> Column:
             .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
             .when(kind == "ip6", F.regexp_replace(F.lower(mention), r"\b0+(?=[\da-f])", ""))
             .when(kind == "email", F.lower(mention))
-            .when(kind == "name", F.lower(F.regexp_extract(mention, r"(\S+)$", 1))).otherwise(mention))
+            .when(kind == "name", F.lower(F.regexp_extract(mention, SURNAME, 1))).otherwise(mention))
+
+
+def entities_of(kind: Column, mention: Column) -> Column:
+    """(kind, original) of all that a mention names: one thing, or a surname and then each given name."""
+    gender = F.when(F.substring_index(mention, " ", 1).rlike("^(" + "|".join(TITLES["female"]) + r")\.?$"), "given female").otherwise("given male")
+    given = F.filter(F.split(F.regexp_replace(F.regexp_replace(mention, SURNAME, ""), r"^\S+ ", ""), " "), lambda word: word != "")
+    return F.concat(F.array(F.struct(kind.alias("kind"), identity(kind, mention).alias("original"))), F.when(
+        kind == "name", F.transform(given, lambda word: F.struct(gender.alias("kind"), F.lower(word).alias("original")))).otherwise(F.array()))
 
 
 def _pick(options: tuple[str, ...], digit: Column) -> Column:
@@ -95,13 +104,24 @@ def _like(text: Column, digest: Column) -> Column:
 
 
 def surrogate_of(kind: Column, original: Column, digest: Column) -> Column:
-    """The stand-in for an identity. Numbers keep their first digit, which names a country or card network."""
+    """The stand-in for an identity. Numbers keep their first digit, which names a country or card network.
+
+    `digest` ends with the number of earlier draws: a given name is a common one at first, then made up.
+    """
     octets = [(F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
 
     def surname(syllables: tuple[str, ...]) -> Column:
         return F.concat(*[_pick(syllables, F.substring(digest, i, 1)) for i in range(1, 7)])
 
-    return (F.when(kind.isin("phone", "number"), F.concat(F.substring(original, 1, 1),
+    def given(gender: str, ending: str, ending_cyrillic: str) -> Column:
+        common = F.when(_cyrillic(original), _pick(GIVEN_CYRILLIC[gender], F.substring(digest, 1, 4))).otherwise(
+            _pick(GIVEN[gender], F.substring(digest, 1, 4)))
+        made_up = F.when(_cyrillic(original), F.concat(surname(SYLLABLES_CYRILLIC), F.lit(ending_cyrillic))).otherwise(
+            F.concat(surname(SYLLABLES), F.lit(ending)))
+        return F.when(F.substring(digest, 65, 9) == "0", F.lower(common)).otherwise(made_up)
+
+    return (F.when(kind == "given female", given("female", "na", "на")).when(kind == "given male", given("male", "n", "н"))
+            .when(kind.isin("phone", "number"), F.concat(F.substring(original, 1, 1),
                                                      _like(F.substr(original, F.lit(2)), digest)))
             .when(kind == "email", F.concat(_like(F.substring_index(original, "@", 1), digest), F.lit("@"),
                                             _like(F.lit("xxxxxx"), F.reverse(digest)), F.lit(".example.org")))
@@ -112,8 +132,8 @@ def surrogate_of(kind: Column, original: Column, digest: Column) -> Column:
             .otherwise(_like(original, digest)))
 
 
-def render(kind: Column, mention: Column, surrogate: Column, key: str) -> Column:
-    """Put a surrogate into the form of one mention: its separators, title, given name and case."""
+def render(kind: Column, mention: Column, surrogate: Column, given: Column) -> Column:
+    """Put a surrogate into the form of one mention: its separators, title and case, with the surrogates of given names."""
     def digit(char: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), r"\D", ""))
         return F.when(char.rlike(r"\d"), F.substr(surrogate, before + 1, F.lit(1))).otherwise(char)
@@ -123,17 +143,9 @@ def render(kind: Column, mention: Column, surrogate: Column, key: str) -> Column
         return F.when(char == " ", char).otherwise(F.substr(surrogate, before + 1, F.lit(1)))
 
     title = F.substring_index(mention, " ", 1)
-    given = F.regexp_extract(mention, r"^\S+ (\S+) \S+$", 1)
-    drawn = F.substring(F.sha2(F.concat(F.lit(key), given), 256), 1, 4)
-    female = title.rlike("^(" + "|".join(TITLES["female"]) + r")\.?$")
-
-    def names(table: dict[str, tuple[str, ...]]) -> Column:
-        return F.when(female, _pick(table["female"], drawn)).otherwise(_pick(table["male"], drawn))
-
-    first = F.when(given == "", F.lit(None)).when(_cyrillic(given), names(GIVEN_CYRILLIC)).otherwise(names(GIVEN))
     return (F.when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(mention, ""), digit), ""))
             .when(kind == "iban", F.array_join(F.transform(F.split(mention, ""), sign), ""))
-            .when(kind == "name", F.concat_ws(" ", title, first, F.initcap(surrogate)))
+            .when(kind == "name", F.concat_ws(" ", title, F.transform(given, lambda name: F.initcap(name)), F.initcap(surrogate)))
             .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate))
 
 
@@ -146,7 +158,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     originals = entities.select("kind", F.col("original").alias("surrogate"))
     settled, waiting, attempt = None, entities, 0
     while True:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "original", F.lit(attempt)), 256)
+        digest = F.concat(F.sha2(F.concat_ws("|", F.lit(key), "kind", "original", F.lit(attempt)), 256), F.lit(str(attempt)))
         drawn = waiting.withColumn("surrogate", surrogate_of(F.col("kind"), F.col("original"), digest))
         taken = originals if settled is None else originals.union(settled.select("kind", "surrogate"))
         won = (drawn.join(taken, ["kind", "surrogate"], "left_anti")
@@ -170,13 +182,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     holds = F.coalesce(may_hold(body) & body.rlike(ANY), F.lit(False))
     found = docs.where(holds).select(F.md5(body).alias("text_key"), F.regexp_extract_all(body, F.lit(ANY), F.lit(0)).alias("m"))
     per_text = found.groupBy("text_key").agg(F.first("m").alias("m"))
-    kind = kind_of(F.col("mention"))
     mentions = checkpoint(per_text.select("text_key", F.posexplode("m").alias("place", "mention"))
-                          .withColumn("kind", kind).withColumn("original", identity(F.col("kind"), F.col("mention"))))
+                          .withColumn("mention_kind", kind_of(F.col("mention")))
+                          .select("*", F.posexplode(entities_of(F.col("mention_kind"), F.col("mention"))).alias("part", "entity"))
+                          .select("text_key", "place", "mention", "mention_kind", "part", "entity.*"))
     surrogates = assign_surrogates(mentions.select("kind", "original").distinct(), key)
-    new = render(F.col("kind"), F.col("mention"), F.col("surrogate"), key)
-    by_text = (mentions.join(surrogates, ["kind", "original"])
-               .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("place", new.alias("new")))).alias("new_mentions")))
+    whole = (mentions.join(surrogates, ["kind", "original"]).groupBy("text_key", "place", "mention", "mention_kind")
+             .agg(F.array_sort(F.collect_list(F.struct("part", "surrogate")))["surrogate"].alias("s")))
+    new = render(F.col("mention_kind"), F.col("mention"), F.col("s")[0], F.slice("s", 2, F.size("s")))
+    by_text = (whole.groupBy("text_key")
+               .agg(F.array_sort(F.collect_list(F.struct("place", new.alias("new")))).alias("new_mentions")))
     touched = docs.where(holds).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                                        F.md5(body).alias("text_key")).join(by_text, "text_key", "left")
     gaps = F.split(F.col(f"row.`{text}`"), ANY, -1)
