@@ -95,7 +95,8 @@ def digest_of(words: Column) -> Column:
     same = words
     for found, wording in VARIABLE:
         same = F.regexp_replace(same, found, wording)
-    return F.sha2(F.when(variable, F.regexp_replace(same, NOTICE, "licensed under $1")).otherwise(words), 256)
+    digest = F.sha2(F.when(variable, F.regexp_replace(same, NOTICE, "licensed under $1")).otherwise(words), 256)
+    return F.coalesce(digest, F.lit(""))  # Never NULL, so that a join does not work it out twice to test that.
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -119,7 +120,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     each = F.concat(F.array(canonical(F.col("lines"))), paragraphs, F.filter("lines", lambda line: line != ""))
     parts = (lines.select("doc_id", F.transform(each, lambda part, i: F.struct(
                  (i == 0).alias("whole"), digest_of(part).alias("digest"))).alias("parts"))
-             .select("doc_id", F.col("parts")[0]["digest"].alias("text_digest"), F.inline("parts")))
+             .select("doc_id", F.col("parts")[0]["digest"].alias("text_digest"), F.inline_outer("parts")))
     found = (parts.join(F.broadcast(known), "digest").groupBy("doc_id", "text_digest")
              .agg(F.collect_set(F.struct("license", "whole")).alias("found"), F.max("whole").alias("is_license")))
     return (found.select("doc_id", "is_license", F.inline("found")).where("whole or not is_license")
