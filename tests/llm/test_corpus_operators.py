@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from visitlens.llm import (licenses, mixing, near_duplicates, packing, quality_rules, ranked_search, repeated_passages,
                            surrogates)
 from visitlens.llm.common import word_count
@@ -230,6 +231,13 @@ def test_given_names_stay_distinct(spark):
     assert out[len(given) + 1][2] == out[0][2] and out[len(given) + 1][3] != out[0][3]
 
 
+def test_near_copies_go_by_row(spark):
+    copied, own = (" ".join(f"{word}{i}" for i in range(60)) for word in ("copied", "own"))
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (None, copied)], "doc_id long, text string")
+    left = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == [(1, copied), (2, own)]
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     few = lambda kind, original, digest: F.conv(F.substring(digest, 1, 1), 16, 10)
     monkeypatch.setattr(surrogates, "surrogate_of", few)
