@@ -40,3 +40,18 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(at, SLICE_ROWS)
+
+
+def join_heavy(rows: DataFrame, facts: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Left join of `rows` with `facts` (one row for each key), where few keys may hold most rows.
+
+    Keys with more than a `share`-th of all rows number fewer than `share`; their facts are
+    broadcast, so their rows stay where they are. All other keys are joined by shuffle.
+    `rows` is read several times and should be a checkpoint or a stored table.
+    """
+    total = rows.count()
+    heavy = rows.groupBy(key).count().where(F.col("count") * share > total).where(F.col(key).isNotNull()).select(key)
+    known = heavy.join(facts, key, "left")
+    names = [*rows.columns, *[c for c in facts.columns if c != key]]
+    light = rows.join(F.broadcast(heavy), key, "left_anti").join(facts, key, "left")
+    return rows.join(F.broadcast(known), key).select(names).union(light.select(names))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import (byte_language, licenses, mixing, near_duplicates, packing, passage_quality, quality_rules,
-                           ranked_search, repeated_passages, surrogates)
+                           ranked_search, repeated_passages, secret_ledger, surrogates, token_alignment)
 from visitlens.llm.common import held_out, read_documents, word_count
+from visitlens.session import work_dir
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 # For trials; a release takes its own key from a secret store.
@@ -76,3 +80,21 @@ def texts_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ten best matches in all documents for the whole text of every twentieth."""
     return ranked_search.search(read_documents(spark, table_dir), F.col("doc_id") % 20 == 0, k=10)
+
+
+def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Secrets in all documents. Each call keeps a ledger of its own; a release names one that lasts."""
+    ledger = os.path.join(work_dir(spark), f"secret-ledger-{uuid.uuid4().hex}")
+    found = F.col("found")
+    base = F.filter(found, lambda f: f["place"] <= len(secret_ledger.BASE_RULES))
+    kinds = F.transform(found, lambda f: f["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
+              for rule in secret_ledger.BASE_RULES]
+    return secret_ledger.scan_versions(read_documents(spark, table_dir).select("doc_id", "text"), ledger).select(
+        "doc_id", *counts, F.sha2(secret_ledger.span_list(base), 256).alias("base_sha256"),
+        secret_ledger.span_list(found).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual each meeting is in all of them."""
+    return token_alignment.align_documents(read_documents(spark, table_dir).select("doc_id", "text"))
