@@ -22,8 +22,8 @@ from visitlens.llm.common import in_slices, join_heavy
 from visitlens.session import checkpoint
 from visitlens.sources.versions import path_exists
 
-# Up to so many unseen contents (about 100 MB of digests) are broadcast to leave out seen texts before they move.
-BROADCAST_BLOBS = 1_000_000
+# Up to so many unseen contents (about 4 MB of digests) are broadcast to leave out seen texts before they move.
+BROADCAST_BLOBS = 20_000
 FINDINGS = "array<struct<rule: string, start: int, end: int>>"
 LEDGER = f"blob_id string, rules array<string>, found {FINDINGS}"
 
