@@ -16,6 +16,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,27 +36,26 @@ BUCKET_PAIRS = 200_000
 TABLE_PAIRS = 8_000_000
 # Tasks whose counts one vector takes in at each level of the tree.
 FAN_IN = 8
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 PENDING_LINKS = 2_000_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 class Segment(NamedTuple):
-    """Tokens of a part of a text: counts, groups as text, and links as numbers a * size of B + b."""
+    """Tokens of a part of a text: counts, groups as text, and one link for each group as the number a * size of B + b."""
 
     n_a: int
     n_b: int
-    n_groups: int
-    groups: bytes
+    groups: str
     links: bytes
 
 
 class Aligner:
-    """Aligns a byte-level BPE (A) and a SentencePiece model (B).
+    """Aligns a byte-level BPE (A) and a SentencePiece model (B), neither of which has empty tokens.
 
     No token of either reaches over a space between two visible characters, so words are aligned
-    one by one, and frequent ones are remembered.
+    apart from each other, many at a time, and frequent ones are remembered.
     """
 
     def __init__(self, first: str, second: str):
@@ -64,43 +64,64 @@ class Aligner:
         self.a = TextEncoder(first).merges
         self.b = SentencePieceProcessor(model_file=second)
         self.size = len(self.b)
-        self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.max_token_value + 1)]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(self.b.id_to_piece(list(range(self.size))))]
+        self.a_sizes = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.max_token_value + 1)])
+        self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        # Each id with what follows it: another id of its side, or the end of its side of a group.
+        self.written = [f"{i}{after}" for n, ends in ((len(self.a_sizes), ",|"), (self.size, ",;")) for i in range(n) for after in ends]
+        self.written_sizes = np.array([len(w) for w in self.written])
         self.words: dict[str, Segment | None] = {}
 
-    def align(self, word: str, b: list[int]) -> Segment | None:
-        """The segment of a space and `word`, or None where the tokens do not spell it."""
-        a = self.a.encode_ordinary(" " + word)
-        raw = (" " + word).encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
-            return None
-        groups, links, i, j, at = [], [], 0, 0, 0
-        end, to = 0, 0
-        for k, token in enumerate(a):
-            end += len(self.a_bytes[token])
-            while to < end:
-                to += len(self.b_bytes[b[at]])
-                at += 1
-            if to == end:
-                groups.append(",".join(map(str, a[i:k + 1])) + "|" + ",".join(map(str, b[j:at])))
-                links.append(token * self.size + b[at - 1])
-                i, j = k + 1, at
-        return Segment(len(a), len(b), len(groups), ";".join(groups).encode(), np.array(links, dtype=np.int64).tobytes())
-
-    def segments(self, text: str | None) -> list[Segment]:
-        """All segments of a text; none where it is NULL, empty, or not spelled by its tokens."""
-        if not text:
-            return []
-        parts = WORD_START.split(text)
-        found = [self.words.get(part, 0) for part in parts]
-        missing = list({part for part, segment in zip(parts, found) if segment == 0})
+    def first_ids(self, words: list[str]) -> np.ndarray:
+        """A's ids of a space and each word, one after the other."""
+        if any(word[:1].isspace() or word[-1:].isspace() for word in words):  # white space at the ends could meet that of others
+            return np.concatenate([self.a.encode_to_numpy(" " + word) for word in words])
+        return self.a.encode_to_numpy(" " + " ".join(words))
+
+    def align(self, words: list[str]) -> dict[str, Segment | None]:
+        """The segment of a space and each of the distinct words, or None where B does not spell it."""
+        tokens = self.b.encode(words, num_threads=1)
+        raw = [(" " + word).encode() for word in words]
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(tokens))) != b"".join(raw):
+            spelled = [b"".join(map(self.b_bytes.__getitem__, own)) == text for own, text in zip(tokens, raw)]
+            if not all(spelled):
+                good = [word for word, ok in zip(words, spelled) if ok]
+                return dict.fromkeys(words) | (self.align(good) if good else {})
+        a, b = self.first_ids(words).astype(np.int64), np.fromiter(chain.from_iterable(tokens), dtype=np.int64)
+        a_ends, b_ends, ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), np.cumsum([len(text) for text in raw])
+        cut = np.zeros((2, ends[-1] + 1), dtype=bool)
+        cut[0, a_ends] = cut[1, b_ends] = True
+        a_last, b_last = cut[1, a_ends], cut[0, b_ends]
+        links = a[a_last] * self.size + b[b_last]
+        # Groups in order, each with its A ids before its B ids.
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.concatenate([[0], b_until])[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        order[np.arange(len(b)) + a_until[np.cumsum(b_last) - b_last]] = 2 * (len(self.a_sizes) + b) + b_last
+        text = "".join(map(self.written.__getitem__, order.tolist()))
+        a_to, b_to = np.searchsorted(a_ends, ends) + 1, np.searchsorted(b_ends, ends) + 1
+        link_to = np.cumsum(a_last)[a_to - 1] * 8
+        text_to = np.cumsum(self.written_sizes[order])[a_to + b_to - 1]
+        counts = (np.diff(to, prepend=0).tolist() for to in (a_to, b_to))
+        places = ([0, *to.tolist()] for to in (text_to, link_to))
+        packed = links.tobytes()
+        text_at, link_at = places
+        return {word: Segment(n_a, n_b, text[t:u], packed[i:j]) for word, n_a, n_b, t, u, i, j in
+                zip(words, *counts, text_at, text_at[1:], link_at, link_at[1:])}
+
+    def segments(self, texts: list[str | None]) -> list[list[Segment]]:
+        """All segments of each text; none where it is NULL, empty, or not spelled by its tokens."""
+        parts = [WORD_START.split(text) if text else [] for text in texts]
+        found = [[self.words.get(part, 0) for part in own] for own in parts]
+        missing = list(dict.fromkeys(part for own, known in zip(parts, found) if 0 in known for part, segment in zip(own, known) if segment == 0))
         if missing:
-            new = {word: self.align(word, b) for word, b in zip(missing, self.b.encode(missing, num_threads=1))}
-            found = [new[part] if segment == 0 else segment for part, segment in zip(parts, found)]
+            new = self.align(missing)
+            found = [[new[part] if segment == 0 else segment for part, segment in zip(own, known)] if 0 in known else known
+                     for own, known in zip(parts, found)]
             if len(self.words) < CACHED_WORDS:
                 self.words.update((word, segment) for word, segment in new.items() if len(word) <= CACHED_LENGTH)
-        return [] if None in found else found
+        return [[] if None in known else known for known in found]
 
 
 @lru_cache(maxsize=2)
@@ -120,8 +141,8 @@ def count_links(docs: DataFrame, first: str | None, second: str | None) -> DataF
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
         for batch in in_slices(batches):
-            for text in batch.column("text").to_pylist():
-                links = b"".join([s.links for s in own.segments(text)])
+            for segments in own.segments(batch.column("text").to_pylist()):
+                links = b"".join([s.links for s in segments])
                 pending.append(links)
                 size += len(links) // 8
                 if size >= PENDING_LINKS:
@@ -237,12 +258,11 @@ def _looked_up(docs: DataFrame, counted: DataFrame, best: np.ndarray, kind: str,
         own = aligner(first, second)
         for batch in in_slices(batches):
             table, links = [], []
-            for text in batch.column("text").to_pylist():
-                found = own.segments(text)
-                codes = b"".join([s.links for s in found])
-                links.append(codes)
-                table.append((sum(s.n_a for s in found), sum(s.n_b for s in found), sum(s.n_groups for s in found), len(codes) // 8,
-                              hashlib.sha256(b";".join([s.groups for s in found])).hexdigest() if found else ""))
+            for segments in own.segments(batch.column("text").to_pylist()):
+                n_a, n_b, groups, codes = zip(*segments) if segments else ((), (), (), ())
+                links.append(b"".join(codes))
+                n = len(links[-1]) // 8
+                table.append((sum(n_a), sum(n_b), n, n, hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if segments else ""))
             pairs = np.frombuffer(b"".join(links), dtype=np.int64)
             total = best_total = np.zeros(len(table), dtype=np.int64)
             if len(pairs):
