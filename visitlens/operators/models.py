@@ -9,6 +9,7 @@ the predicted class and the per-class probabilities.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -58,8 +59,8 @@ def require_two_classes(rows: DataFrame, label: str = LABEL) -> tuple[int, int]:
     return n, pos
 
 
-# A fitted probability this close to 0 or 1 means weights that grow without end.
-CERTAIN = 1e-10
+# Log-odds that a Newton step still adds after the fit: about 1 without a maximum, nearly 0 at one.
+STILL_MOVING = 0.01
 GLM_MEAN = "_glm_mean"
 
 
@@ -94,11 +95,12 @@ def fit_neural(rows: DataFrame, features: list[str], label: str, hidden: list[in
 
 
 def create_model(rows: DataFrame, model_type: str, features: list[str], label: str = LABEL,
-                 options: dict | None = None, seed: int = 42):
+                 options: dict | None = None, seed: int = 42, counted: bool = False):
     """Fit a model of `model_type` (any case) on `rows` and return it.
 
     Options: l2_reg, num_parallel_tree, max_tree_depth, learn_rate, rounds,
-    hidden_units; NULL options are unset.
+    hidden_units; NULL options are unset. `counted` says that the caller has
+    made sure of both classes already.
     """
     kind = model_type.strip().lower()
     opts = {k: v for k, v in (options or {}).items() if v is not None}
@@ -112,7 +114,8 @@ def create_model(rows: DataFrame, model_type: str, features: list[str], label: s
         )]
         _reject_unused(opts, kind)
         return Pipeline(stages=stages).fit(rows)
-    require_two_classes(rows, label)
+    if not counted:
+        require_two_classes(rows, label)
     if kind == "logistic_reg":
         reg = float(opts.pop("l2_reg", 0.0))
         _reject_unused(opts, kind)
@@ -144,14 +147,29 @@ def create_model(rows: DataFrame, model_type: str, features: list[str], label: s
 
 
 def require_finite_maximum(model, rows: DataFrame, label: str) -> None:
-    """Fail if the classes are separated, wholly or for a part of the rows: the likelihood then has no maximum."""
-    scored = class1_probability(model, rows, "_p")
-    edge = scored.agg(
-        F.min(F.when(F.col(label) == 1, F.col("_p"))).alias("low_pos"),
-        F.max(F.when(F.col(label) == 0, F.col("_p"))).alias("high_neg"),
-        F.min(F.least(F.col("_p"), 1 - F.col("_p"))).alias("certain"),
-    ).first()
-    if edge["low_pos"] > edge["high_neg"] or edge["certain"] < CERTAIN:
+    """Fail if the classes are separated, wholly or for a part of the rows: the likelihood then has no maximum.
+
+    At a maximum, one more Newton step moves nothing. Where weights grow without end, every step
+    still moves the separated rows' log-odds by about 1, however far it has got.
+    """
+    fitted = model.stages[-1]
+    weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+    encoded = model.transform(rows).select(vector_to_array("features").alias("x"), F.col(label).cast("double").alias("y"))
+    x = [*[F.col("x")[i] for i in range(len(weights) - 1)], F.lit(1.0)]
+    odds = sum((F.lit(w) * v for w, v in zip(weights, x)), F.lit(0.0))
+    # Written with the smaller of both chances, which keeps its digits however near to 0 it is.
+    small = F.exp(-F.abs(odds)) / (1 + F.exp(-F.abs(odds)))
+    residual = F.when(F.col("y") == (odds > 0).cast("double"), small).otherwise(1 - small) * (2 * F.col("y") - 1)
+    places = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    sums = encoded.agg(*[F.sum(residual * v) for v in x], *[F.sum(small * (1 - small) * x[i] * x[j]) for i, j in places],
+                       *[F.max(F.abs(v)) for v in x]).first()
+    curvature = np.zeros((len(x), len(x)))
+    for (i, j), value in zip(places, sums[len(x):]):
+        curvature[i, j] = curvature[j, i] = value
+    size = np.maximum(np.array(sums[-len(x):], dtype=float), 1e-300)
+    # Scaled to features of size 1, so that no unit makes the matrix look singular.
+    step = np.linalg.pinv(curvature / np.outer(size, size), rcond=0, hermitian=True) @ (np.array(sums[:len(x)]) / size)
+    if not np.isfinite(step).all() or np.abs(step).max() > STILL_MOVING:
         raise ModelError("the classes are separable; the likelihood has no finite maximum")
 
 

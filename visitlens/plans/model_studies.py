@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens import EVAL_WINDOW, LABEL, SCORE_WINDOW, TRAIN_WINDOW
-from visitlens.functions.columns import safe_ratio
+from visitlens.functions.columns import has_hits, is_first_visit, is_return_purchase, safe_ratio, session_id, session_progress
 from visitlens.operators import features as feats
 from visitlens.operators import models
 from visitlens.operators.metrics import auc_table
@@ -91,3 +93,60 @@ def feature_ablation(spark: SparkSession, table_dir: str) -> DataFrame:
     return auc.crossJoin(full).select(
         "left_out", F.lit(train.count()).cast("long").alias("training_rows"), F.col("rows").alias("evaluated_rows"),
         "positives", "roc_auc", (F.col("_full") - F.col("roc_auc")).alias("auc_loss"))
+
+
+def known_features(sessions: DataFrame) -> DataFrame:
+    """First visits with hits, with their month and the month in which their visitor first bought on a return visit (`bought`).
+
+    From these rows the training table of any moment follows without reading hits again.
+    """
+    month = F.substring("date", 1, 6)
+    rows = sessions.where(is_first_visit() & has_hits()).select(
+        "fullVisitorId", month.alias("month"), session_id("").alias("unique_session_id"),
+        session_progress().alias("_progress"), *feats.extended_columns())
+    buyers = sessions.where(is_return_purchase()).groupBy("fullVisitorId").agg(F.min(month).alias("bought"))
+    return (rows.join(buyers, "fullVisitorId", "left").groupBy("month", "bought", "unique_session_id", *feats.EXTENDED_FEATURES[1:])
+            .agg(F.max("_progress").alias("latest_ecommerce_progress")))
+
+
+def _labelled(rows: DataFrame, label: Column) -> DataFrame:
+    """Nine-feature rows under a label: one for each distinct session, label and features, as in the training table."""
+    return (rows.withColumn(LABEL, F.coalesce(label, F.lit(False)).cast("long"))
+            .groupBy("unique_session_id", LABEL, *feats.EXTENDED_FEATURES[1:])
+            .agg(F.max("latest_ecommerce_progress").alias("latest_ecommerce_progress")).select(*feats.EXTENDED_COLUMNS))
+
+
+def model_backtest_of(sessions: DataFrame) -> DataFrame:
+    spark = sessions.sparkSession
+    known = checkpoint(known_features(sessions))
+    months = [r["month"] for r in known.select("month").distinct().orderBy("month").collect()][1:]
+    counts, scored = [], []
+    for month in months:
+        train = _labelled(known.where(F.col("month") < month), F.col("bought") < month).persist()
+        test = _labelled(known.where(F.col("month") == month), F.col("bought").isNotNull())
+        n, positives = models.class_counts(train)
+        counts.append((month, n, positives))
+        if 0 < positives < n:
+            model = models.create_model(train, "logistic_reg", feats.EXTENDED_FEATURES, counted=True)
+            test = models.class1_probability(model, test, "score")
+        else:
+            test = test.withColumn("score", F.lit(None).cast("double"))
+        scored.append(checkpoint(test.select(F.lit(month).alias("month"), "score", F.col(LABEL).alias("label"))))
+        train.unpersist()
+    shape = "month string, training_rows long, training_positives long"
+    if not months:
+        return spark.createDataFrame([], f"{shape}, test_rows long, test_positives long, roc_auc double")
+    tests = auc_table(reduce(DataFrame.union, scored), ["month"])
+    fitted = F.col("training_positives").between(1, F.col("training_rows") - 1)
+    return spark.createDataFrame(counts, shape).join(tests, "month").select(
+        "month", "training_rows", "training_positives", F.col("rows").alias("test_rows"), F.col("positives").alias("test_positives"),
+        F.when(fitted, F.col("roc_auc")).alias("roc_auc"))
+
+
+def model_backtest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the nine-feature model would have done each month, had it been fitted on what was known before.
+
+    Training labels look only at earlier months, so a purchase that came later never helps the fit.
+    The months in the table set the number of fits. Stored models stay as they are.
+    """
+    return model_backtest_of(read_sessions(spark, table_dir))

@@ -52,7 +52,7 @@ def fit_basic(sessions: DataFrame, window: tuple[str, str] = TRAIN_WINDOW):
     rows = feats.features_basic(sessions, window).persist()
     try:
         models.require_two_classes(rows)
-        model = models.create_model(rows, "logistic_reg", feats.BASIC_FEATURES)
+        model = models.create_model(rows, "logistic_reg", feats.BASIC_FEATURES, counted=True)
         lr = model.stages[-1]
         weights = [lr.intercept, *lr.coefficients.toArray().tolist()]
         if not all(math.isfinite(w) for w in weights):
@@ -89,7 +89,7 @@ def _train_extended_model(spark: SparkSession, table_dir: str, name: str, model_
     rows = feats.features_extended(read_sessions(spark, table_dir), TRAIN_WINDOW).persist()
     try:
         n, pos = models.require_two_classes(rows)
-        model = models.create_model(rows, model_type, feats.EXTENDED_FEATURES, LABEL, options)
+        model = models.create_model(rows, model_type, feats.EXTENDED_FEATURES, LABEL, options, counted=True)
     finally:
         rows.unpersist()
     save_model(spark, table_dir, name, model)
