@@ -231,6 +231,33 @@ def test_given_names_stay_distinct(spark):
     assert out[len(given) + 1][2] == out[0][2] and out[len(given) + 1][3] != out[0][3]
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # Made-up people for the test.
+    rows = ["Mr John Novak arrived. John Novak spoke. Later Novak's dog left; NOVAK and his novak did not.", "John Novak has no title here.",
+            "Herr Ludwig van der Berg kam. Ludwig Berg ging. Der Berg blieb."]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(table(spark, rows), "key").collect()}
+    given, name = out[0].split()[1:3]
+    assert out[0] == f"Mr {given} {name} arrived. {given} {name} spoke. Later {name}'s dog left; {name.upper()} and his novak did not."
+    assert {given, name}.isdisjoint({"John", "Novak"}) and out[1] == rows[1]
+    assert "Berg" not in out[2] and "Ludwig" not in out[2]
+
+
+def test_long_words_and_plain_paths(spark):
+    # Made-up contact data for the test.
+    rows = ["Mr A" + "b" * 50_000, "Mr A" + "-Bc" * 20_000, "x@y" + ".a" * 20_000, "a1-" * 30_000, "x" * 300_000 + " 5"]
+    plain = ["a state-of-the-art-in-2020 example", "see /docs/2020/getting-started/with-version-2/index for more"]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(table(spark, rows + plain), "key").collect()}
+    assert out[0] != rows[0] and out[1] != rows[1] and out[2].endswith(".example.org") and out[4] == rows[4]
+    assert [out[5], out[6]] == plain
+
+
+def test_mail_surrogates_never_run_out(spark, monkeypatch):
+    # Made-up addresses for the test: more than there are one-letter mailboxes at first.
+    monkeypatch.setattr(surrogates, "_like", lambda text, digest: F.substr(F.translate(digest, "0123456789", "abcdefabcd"), F.lit(1), F.length(text) - 4))
+    entities = spark.createDataFrame([("email", f"{i}@x.org") for i in range(200)], "kind string, original string")
+    assert surrogates.assign_surrogates(entities, "key").select("surrogate").distinct().count() == 200
+
+
 def test_near_copies_go_by_row(spark):
     copied, own = (" ".join(f"{word}{i}" for i in range(60)) for word in ("copied", "own"))
     docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (None, copied)], "doc_id long, text string")

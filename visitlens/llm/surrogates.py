@@ -26,14 +26,15 @@ SYLLABLES = ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "
 SYLLABLES_CYRILLIC = ("ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "во", "зу", "ха")
 
 # A word of a name, with inner capitals, apostrophes and hyphens but no possessive 's; an initial; words between names.
-NAME_WORD = r"(?:\p{Ll}{1,2}['’])?\p{Lu}(?:\p{L}|\p{M}|['’-](?!s\b)(?=\p{L}))+(?!\p{L})"
+# Repeated groups are possessive throughout: others recurse once for each repetition, which a long text can drive too deep.
+NAME_WORD = r"(?:\p{Ll}{1,2}['’])?\p{Lu}(?:[\p{L}\p{M}]|['’-](?!s\b)(?=\p{L}))++(?!\p{L})"
 INITIAL = r"\p{Lu}(?:\.-?(?= ?\p{Lu})|(?= \p{Lu}))"
 SURNAME = r"((?:(?<= )\p{Ll}+ )*(?<= )\S+)$"
 PARTICLE = r"(?:van|von|vom|zu|zum|zur|de|der|den|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|ten|y|e)"
 
 # The kinds in the order in which they are tried at each place.
 PATTERNS = {
-    "email": r"(?<![^\s\"'()<>,;:=])[^\s\"'()<>,;:=@]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![^\s\"'()<>,;:=])[^\s\"'()<>,;:=@]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "ip6": r"(?<![\w:.])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?=[\da-fA-F:]*::)(?=[a-fA-F:]*\d)[\da-fA-F]{3,4}:(?:[\da-fA-F]{0,4}:){1,6}[\da-fA-F]{0,4})(?![\w:])",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?(?=[A-Z ]{0,8}\d)[A-Z\d]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?(?!\w)",
@@ -42,7 +43,9 @@ PATTERNS = {
              r"|(?<!\d)(?<!\d[.,/-])(?:(?:1[ .-])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
              r"|\(?0\d{1,4}\)?[ /-]{1,3}\d{5,8}|\(?0\d{2,4}\)?[ /-]{1,3}\d{3,4}(?:[ -]\d{2,5}){1,3}|0\d(?:[ .-]\d\d){4})(?!\d|[.,/-]\d)",
     "number": r"(?<!\d)(?:(?:\d{4}[ -]){3}\d{4}|3[47]\d\d[ -]\d{6}[ -]\d{5}|\d{13,19}|\d{3}-\d{2}-\d{4})(?!\d)",
-    "secret": r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]{20,}+",
+    # Letters and digits touch at least three times, as in keys; in slugs and paths they mostly keep apart.
+    "secret": r"(?<![\w+/-])(?=(?>[\w+/-]*?[A-Za-z]\d)(?>[\w+/-]*?\d[A-Za-z])[\w+/-]*?[A-Za-z]\d"
+              r"|(?>[\w+/-]*?\d[A-Za-z])(?>[\w+/-]*?[A-Za-z]\d)[\w+/-]*?\d[A-Za-z])[\w+/-]{20,}+",
     "name": r"\b(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\b\.? "
             + f"(?:(?:{INITIAL}|{NAME_WORD}|{PARTICLE}(?= (?:{PARTICLE} )*\\p{{Lu}})) ?){{0,7}}(?<= ){NAME_WORD}",
 }
@@ -106,12 +109,14 @@ def _like(text: Column, digest: Column) -> Column:
 def surrogate_of(kind: Column, original: Column, digest: Column) -> Column:
     """The stand-in for an identity. Numbers keep their first digit, which names a country or card network.
 
-    `digest` ends with the number of earlier draws: a given name is a common one at first, then made up.
+    `digest` ends with the number of earlier draws. A given name is a common one at first, then made up.
+    Made-up names and mail domains grow by one part with each draw, so there are always enough of them.
     """
+    draws = F.substring(digest, 65, 9).cast("int")
     octets = [(F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
 
     def surname(syllables: tuple[str, ...]) -> Column:
-        return F.concat(*[_pick(syllables, F.substring(digest, i, 1)) for i in range(1, 7)])
+        return F.array_join(F.transform(F.sequence(F.lit(1), 6 + draws), lambda i: _pick(syllables, F.substr(digest, i, F.lit(1)))), "")
 
     def given(gender: str, ending: str, ending_cyrillic: str) -> Column:
         common = F.when(_cyrillic(original), _pick(GIVEN_CYRILLIC[gender], F.substring(digest, 1, 4))).otherwise(
@@ -124,7 +129,7 @@ def surrogate_of(kind: Column, original: Column, digest: Column) -> Column:
             .when(kind.isin("phone", "number"), F.concat(F.substring(original, 1, 1),
                                                      _like(F.substr(original, F.lit(2)), digest)))
             .when(kind == "email", F.concat(_like(F.substring_index(original, "@", 1), digest), F.lit("@"),
-                                            _like(F.lit("xxxxxx"), F.reverse(digest)), F.lit(".example.org")))
+                                            _like(F.repeat(F.lit("x"), 6 + draws), F.reverse(digest)), F.lit(".example.org")))
             .when(kind == "ip", F.concat_ws(".", *octets))
             .when(kind == "ip6", F.concat_ws(":", F.lit("2001"), F.lit("db8"), *[F.substring(digest, 1 + 4 * i, 4) for i in range(6)]))
             .when(kind == "iban", F.concat(F.substring(original, 1, 2), F.upper(_like(F.substr(original, F.lit(3)), digest))))
@@ -149,6 +154,17 @@ def render(kind: Column, mention: Column, surrogate: Column, given: Column) -> C
             .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate))
 
 
+def with_known_names(text: Column, names: Column) -> Column:
+    """`text` with each capitalised word that is a key of `names` replaced, in capitals if it was."""
+    def known(word: Column) -> Column:
+        new = F.try_element_at(names, F.lower(word))
+        return F.coalesce(F.when(word == F.upper(word), F.upper(new)).otherwise(F.initcap(new)), word)
+
+    words = F.regexp_extract_all(text, F.lit(NAME_WORD), F.lit(0))
+    return F.array_join(F.transform(F.split(text, NAME_WORD, -1), lambda gap, i: F.concat(
+        gap, F.coalesce(known(F.get(words, i)), F.lit("")))), "")
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """kind, original and surrogate, one to one, for distinct (kind, original).
 
@@ -175,7 +191,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """The same rows and columns, with personal data in `text` replaced.
 
     Found are mail addresses, secrets, IP addresses, phone, card, bank account and social
-    security numbers, and names after a title. NULL and empty texts, and texts without any of these, stay as
+    security numbers, and names after a title. The words of such a name are replaced wherever else
+    they stand in the same text with a capital. NULL and empty texts, and texts without any of these, stay as
     they are. Equal texts are worked on once. All rows are returned, repeated ones too.
     """
     body = F.col(f"`{text}`")
@@ -192,10 +209,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     new = render(F.col("mention_kind"), F.col("mention"), F.col("s")[0], F.slice("s", 2, F.size("s")))
     by_text = (whole.groupBy("text_key")
                .agg(F.array_sort(F.collect_list(F.struct("place", new.alias("new")))).alias("new_mentions")))
+    # A surname with particles is also known by its last word. One word stands for one name in a text, a surname first.
+    named = (mentions.where("mention_kind = 'name'").join(surrogates, ["kind", "original"])
+             .groupBy("text_key", F.substring_index("original", " ", -1).alias("word"))
+             .agg(F.min(F.struct("part", "surrogate"))["surrogate"].alias("new"))
+             .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias("names")))
+    by_text = by_text.join(named, "text_key", "left")
     touched = docs.where(holds).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                                        F.md5(body).alias("text_key")).join(by_text, "text_key", "left")
     gaps = F.split(F.col(f"row.`{text}`"), ANY, -1)
     written = F.array_join(F.transform(gaps, lambda gap, i: F.concat(
-        gap, F.coalesce(F.get(F.col("new_mentions.new"), i), F.lit("")))), "")
+        F.when(F.col("names").isNull(), gap).otherwise(with_known_names(gap, F.col("names"))), F.coalesce(F.get(F.col("new_mentions.new"), i), F.lit("")))), "")
     return docs.where(~holds).unionByName(touched.select(
         *[written.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
