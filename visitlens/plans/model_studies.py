@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from visitlens.plans.feature_tables import FEATURES_EXTENDED_SQL, FEATURES_SCORI
 from visitlens.session import checkpoint
 from visitlens.sources.tables import read_sessions
 
+CONCURRENT_FITS = 4
+
 
 def _drift_sql(feature: str) -> str:
     distance = "max(abs(upto))" if feature in feats.NUMERIC_FEATURES else "sum(abs(gap)) / 2"
@@ -120,19 +124,24 @@ def model_backtest_of(sessions: DataFrame) -> DataFrame:
     spark = sessions.sparkSession
     known = checkpoint(known_features(sessions))
     months = [r["month"] for r in known.select("month").distinct().orderBy("month").collect()][1:]
-    counts, scored = [], []
-    for month in months:
+
+    def replay(month: str) -> tuple[tuple, DataFrame]:
+        """(month, rows, positives) of the training table and the scored test rows."""
         train = _labelled(known.where(F.col("month") < month), F.col("bought") < month).persist()
         test = _labelled(known.where(F.col("month") == month), F.col("bought").isNotNull())
         n, positives = models.class_counts(train)
-        counts.append((month, n, positives))
         if 0 < positives < n:
             model = models.create_model(train, "logistic_reg", feats.EXTENDED_FEATURES, counted=True)
             test = models.class1_probability(model, test, "score")
         else:
             test = test.withColumn("score", F.lit(None).cast("double"))
-        scored.append(checkpoint(test.select(F.lit(month).alias("month"), "score", F.col(LABEL).alias("label"))))
+        scored = checkpoint(test.select(F.lit(month).alias("month"), "score", F.col(LABEL).alias("label")))
         train.unpersist()
+        return (month, n, positives), scored
+
+    # Fits are many short jobs that wait for each other; months do not.
+    with ThreadPool(CONCURRENT_FITS) as pool:
+        counts, scored = zip(*pool.map(inheritable_thread_target(spark)(replay), months)) if months else ((), ())
     shape = "month string, training_rows long, training_positives long"
     if not months:
         return spark.createDataFrame([], f"{shape}, test_rows long, test_positives long, roc_auc double")
