@@ -1,9 +1,10 @@
 """Exact top-k search by BM25 over sharded inverted indexes with block-max pruning.
 
 A shard's index keeps, for each term, its documents and their share of the score, and for each
-block of documents the largest such share. A query first adds up these block maxima. Blocks
-are then scored from the highest bound down, and all blocks whose bound does not reach the
-k-th best score so far are skipped. Document frequencies and lengths are those of the whole
+block of documents the largest such share. A query adds up these block maxima. The most promising
+block is scored first. Then the search goes through the documents in order: the pivot is the next
+block whose maxima reach the k-th best score so far, and the postings of all blocks before it are
+never read. Document frequencies and lengths are those of the whole
 corpus, so the shards' best lists can be merged and the result is that of one large index.
 """
 
@@ -21,7 +22,9 @@ from visitlens.llm.near_duplicates import word_hashes
 from visitlens.session import checkpoint
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS, BLOCK, QUERY_BLOCK = 4096, 64, 1024
+# Shards and blocks of queries are sized by postings (document and term), whatever the length of texts.
+SHARD_POSTINGS, QUERY_POSTINGS = 500_000, 250_000
+BLOCK = 64
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -54,34 +57,39 @@ class ShardIndex:
         self.first = np.append(self.first, len(order))
         at = np.flatnonzero(np.append(True, (np.diff(self.doc // BLOCK) != 0) | (np.diff(term[order]) != 0)))
         self.block, self.most = self.doc[at] // BLOCK, np.maximum.reduceat(self.share, at)
+        self.begins = np.append(at, len(order))
         self.block_first = np.searchsorted(at, self.first)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents (fewer if fewer match) with their exact scores; equal scores by doc_id."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents but `own` (fewer if fewer match) with their exact scores; equal scores by doc_id."""
         at = np.searchsorted(self.terms, terms)
         known = (at < len(self.terms)) & (self.terms[np.minimum(at, len(self.terms) - 1)] == terms)
         at, weights = at[known], weights[known]
         if not len(at):
             return np.zeros(0, dtype=np.int64), np.zeros(0)
-        spread, of = _spans(self.block_first[at], self.block_first[at + 1])
-        bound = np.bincount(self.block[spread], self.most[spread] * weights[of], minlength=-(-len(self.doc_ids) // BLOCK))
-        postings, by = _spans(self.first[at], self.first[at + 1])
-        docs, shares = self.doc[postings], self.share[postings] * weights[by]
-        score = np.zeros(len(self.doc_ids))
-        threshold, done, step = 0.0, np.zeros(len(bound), dtype=bool), max(1, -(-k // BLOCK))
+        entries, of = _spans(self.block_first[at], self.block_first[at + 1])
+        block = self.block[entries]
+        bound = np.bincount(block, self.most[entries] * weights[of], minlength=-(-len(self.doc_ids) // BLOCK))
+        score, others = np.zeros(len(self.doc_ids)), self.doc_ids != own
+
+        def read(blocks: np.ndarray) -> float:
+            """Score whole blocks from their postings alone; the k-th best score so far."""
+            wanted = np.zeros(len(bound), dtype=bool)
+            wanted[blocks] = True
+            chosen = wanted[block]
+            postings, by = _spans(self.begins[entries[chosen]], self.begins[entries[chosen] + 1])
+            np.add.at(score, self.doc[postings], self.share[postings] * weights[of[chosen]][by])
+            bound[blocks] = 0
+            rivals = score[others]
+            return np.partition(rivals, -k)[-k] if len(rivals) > k else 0.0
+
+        threshold, pivot, step = read(np.argsort(-bound)[:-(-k // BLOCK)]), 0, 1
         while True:
-            ahead = np.flatnonzero(~done & (bound > 0) & (bound >= threshold * (1 - 1e-9)))
+            ahead = pivot + np.flatnonzero((bound[pivot:] > 0) & (bound[pivot:] >= threshold * (1 - 1e-9)))[:step]
             if not len(ahead):
                 break
-            now = np.zeros(len(bound), dtype=bool)
-            now[ahead[np.argsort(-bound[ahead])[:step]]] = True
-            chosen = now[docs // BLOCK]
-            score += np.bincount(docs[chosen], shares[chosen], minlength=len(score))
-            done |= now
-            if len(score) > k:
-                threshold = np.partition(score, -k)[-k]
-            step *= 8
-        best = np.flatnonzero(score > 0)
+            threshold, pivot, step = read(ahead), int(ahead[-1]) + 1, 2 * step
+        best = np.flatnonzero((score > 0) & others)
         best = best[np.lexsort((self.doc_ids[best], -score[best]))][:k]
         return self.doc_ids[best], score[best]
 
@@ -93,18 +101,20 @@ def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(int(size.sum())) + np.repeat(first - (np.cumsum(size) - size), size), of
 
 
-def _bundles(rows: DataFrame, size: int, make, name: str) -> DataFrame:
-    """Pack rows of each partition into pickled bundles of `size` rows."""
+def _bundles(rows: DataFrame, postings: int, make, name: str) -> DataFrame:
+    """Pack rows of each partition into pickled bundles of about so many postings; a row is never split."""
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
+        held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            while sum(map(len, held)) >= size:
-                rest = pd.concat(held, ignore_index=True)
-                yield pd.DataFrame({name: [pickle.dumps(make(rest[:size]), protocol=5)]})
-                held = [rest[size:]]
-        if sum(map(len, held)):
+            after = batch["terms"].map(len).cumsum() + size
+            size = int(after.iloc[-1]) % postings if len(batch) else size
+            for _, part in batch.groupby((after - 1) // postings):
+                if held and after[part.index[0]] > postings:
+                    yield pd.DataFrame({name: [pickle.dumps(make(pd.concat(held, ignore_index=True)), protocol=5)]})
+                    held = []
+                held.append(part)
+        if held:
             yield pd.DataFrame({name: [pickle.dumps(make(pd.concat(held, ignore_index=True)), protocol=5)]})
 
     return rows.mapInPandas(bundle, f"{name} binary")
@@ -114,7 +124,8 @@ def search(docs: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The `k` best other documents for the whole text of each document that `is_query` marks.
 
     Returns query_id, rank, doc_id and score. Rows without an id or without words neither ask nor
-    answer. Queries meet the index in blocks: each shard of documents with each block of queries.
+    answer. Rows that repeat an id ask as one document, with the highest count of each word, and never find
+    each other; each is an answer of its own. Queries meet the index in blocks: each shard of documents with each block of queries.
     """
     counted = checkpoint(term_counts(docs.where("doc_id is not null and text is not null")).where("length > 0"))
     total = counted.agg(F.count("*"), F.avg("length")).first()
@@ -122,26 +133,30 @@ def search(docs: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     n, mean_length = total
     asked = counted.where(is_query)
-    query_terms = asked.select("doc_id", F.inline(F.arrays_zip("terms", "counts"))).dropDuplicates(["doc_id", "terms"])
+    query_terms = (asked.select("doc_id", F.inline(F.arrays_zip("terms", "counts"))).groupBy("doc_id", "terms")
+                   .agg(F.max("counts").alias("counts")))
     frequency = counted.select(F.explode("terms").alias("terms")).groupBy("terms").agg(F.count("*").alias("df"))
     idf = F.log1p((n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weighted = (query_terms.join(frequency, "terms").groupBy("doc_id")
                 .agg(F.collect_list("terms").alias("terms"), F.collect_list(F.col("counts") * idf).alias("weights")))
-    index = _bundles(counted.select("doc_id", "terms", "counts"), SHARD_DOCUMENTS,
+    index = _bundles(counted.select("doc_id", "terms", "counts"), SHARD_POSTINGS,
                      lambda rows: ShardIndex(rows["doc_id"].to_numpy(), list(rows["terms"]), list(rows["counts"]),
                                              mean_length), "shard")
-    queries = _bundles(weighted, QUERY_BLOCK, lambda rows: list(rows.itertuples(index=False, name=None)), "queries")
+    queries = _bundles(weighted, QUERY_POSTINGS, lambda rows: list(rows.itertuples(index=False, name=None)), "queries")
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, searched = None, None
         for batch in batches:
             for shard, block in zip(batch["shard"], batch["queries"]):
-                searched, found = pickle.loads(shard), []
+                if shard != last:
+                    last, searched = shard, pickle.loads(shard)
+                found = []
                 for query_id, terms, weights in pickle.loads(block):
-                    ids, scores = searched.search(np.asarray(terms), np.asarray(weights), k + 1)
+                    ids, scores = searched.search(np.asarray(terms), np.asarray(weights), k, query_id)
                     found.append(pd.DataFrame({"query_id": query_id, "doc_id": ids, "score": scores}))
                 yield pd.concat(found)
 
     hits = checkpoint(index).crossJoin(checkpoint(queries)).mapInPandas(ask, "query_id long, doc_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (hits.where("query_id != doc_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "doc_id", "score"))
