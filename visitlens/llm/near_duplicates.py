@@ -220,7 +220,8 @@ def link_classes(docs: DataFrame, signed: DataFrame, plan: Plan) -> DataFrame:
     best = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
     starred = likely(shared.where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
                      .distinct()).withColumn("turn", F.row_number().over(best)).where(F.col("turn") <= LEADERS)
-    sources = docs.join(marks.select("doc_id"), "doc_id", "left_semi")
+    chosen = marks.select(F.col("doc_id").alias("chosen")).distinct()
+    sources = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
     sets = checkpoint(full_sets(sources, plan).join(marks.select("set_id"), "set_id", "left_semi")
                       .dropDuplicates(["set_id"]))
     joined = components(confirmed(starred.select(*_ordered(F.col("a"), F.col("b"))).distinct(), sets, plan.percent))
@@ -283,6 +284,7 @@ def near_duplicates(docs: DataFrame, plan: Plan = Plan()) -> DataFrame:
     component_id is the least doc_id among the documents that a chain of links reaches,
     the document itself included; `kept` marks that one. Documents without words have
     no shingles, are linked with nothing and are kept. Repeated rows are equal documents.
+    Rows without a doc_id take part like all others; of a group in which no row has one, all are kept.
     """
     signed = checkpoint(signatures(docs, plan))
     linked = link_classes(docs, signed, plan)
