@@ -24,7 +24,7 @@ HIDDEN = 24
 # Signs that get a share of their own; letters, digits and all else are groups.
 SIGNS = b"\n!\"#$%&'()*+,-./:;<=>?@[]_{|}~"
 GROUPS = 6 + len(SIGNS)
-FEATURES = GROUPS + 5
+FEATURES = GROUPS + 6
 
 
 def _byte_groups() -> np.ndarray:
@@ -45,12 +45,13 @@ def passages(text: str | None) -> np.ndarray:
 
     Shares of the byte groups, then word length, and the shares of words that repeat
     the word before, that repeat any word of the passage, and that lie in a
-    three-word phrase found elsewhere in the document; last the passage's fill.
+    three-word phrase found elsewhere in the document; then the passage's fill. A text
+    without words is one passage that only the last feature marks.
     """
     text = text or ""
     words = word_hashes(text)
     if not len(words):
-        return np.zeros((0, FEATURES), dtype=np.float32)
+        return np.eye(1, FEATURES, FEATURES - 1, dtype=np.float32)
     raw = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     visible = ~SPACE[raw]
     starts = visible & ~np.concatenate([[False], visible[:-1]])
@@ -69,7 +70,7 @@ def passages(text: str | None) -> np.ndarray:
         _, which, times = np.unique(phrases, return_inverse=True, return_counts=True)
         repeated = np.bincount(at[:-2][times[which] > 1], minlength=n)
     more = np.stack([size[:, 0] / count / 10, doubled / count, 1 - distinct / count, repeated / count,
-                     count / PASSAGE_WORDS], axis=1)
+                     count / PASSAGE_WORDS, np.zeros(n)], axis=1)
     return np.concatenate([np.sqrt(shares / size), more], axis=1).astype(np.float32)
 
 
@@ -146,7 +147,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, epochs:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInPandas(encode, f"doc_id {kind}, quality int, features binary").toPandas())
-    rows = rows[rows["features"].map(len) > 0].sort_values(["doc_id", "features"])
+    rows = rows.sort_values(["doc_id", "features"])
     model = AttentionPooling()
     if len(rows):
         bags = [np.frombuffer(f, dtype="<f2").reshape(-1, FEATURES).astype(np.float32) for f in rows["features"]]
@@ -155,19 +156,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, epochs:
 
 
 def score_texts(texts: list[str | None], model: AttentionPooling) -> np.ndarray:
-    """Score of each text; 0 for texts without words."""
+    """Score of each text; those without words all have the same, learned like any other."""
+    if not texts:
+        return np.zeros(0)
     bags = [passages(t) for t in texts]
-    scores = np.zeros(len(bags))
-    filled = [i for i, b in enumerate(bags) if len(b)]
-    if filled:
-        sizes = [len(bags[i]) for i in filled]
-        rows = np.concatenate([bags[i] for i in filled])
-        scores[filled] = model.forward(rows, np.cumsum([0, *sizes[:-1]]))["p"]
-    return scores
+    return model.forward(np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])]))["p"].astype(np.float64)
 
 
 def score_quality(docs: DataFrame, model: AttentionPooling) -> DataFrame:
-    """doc_id and `score` (0 to 1, higher is better) of each whole text; 0 for texts without words."""
+    """doc_id and `score` (0 to 1, higher is better) of each whole text, NULL and empty ones included."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
