@@ -139,19 +139,10 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     return [(b, 1) for b in filled] + [(b, 1) for bins in room.values() for b in bins]
 
 
-def fillings(counts: np.ndarray, room: int, most: int = 3) -> list[tuple[int, ...]]:
-    """Undominated ways to fill `room` from the lengths left, least waste first.
-
-    One piece that fills the room exactly dominates every other way. Else each way
-    is a first piece and the largest pieces that still fit after it; ways with
-    the same waste are dominated by the one with the longest first piece.
-    """
+def promising(counts: np.ndarray, room: int, most: int = 3) -> list[tuple[int, ...]]:
+    """A few good ways to fill `room` from the lengths left, least waste first: a piece and the largest that still fit."""
     have = counts[:room + 1] > 0
     sizes = np.flatnonzero(have)
-    if not len(sizes):
-        return [()]
-    if sizes[-1] == room:
-        return [(room,)]
     below = np.maximum.accumulate(np.where(have, np.arange(room + 1), 0))
     second = below[room - sizes]
     second = np.where((second == sizes) & (counts[sizes] < 2), below[np.maximum(second - 1, 0)], second)
@@ -171,15 +162,54 @@ def fillings(counts: np.ndarray, room: int, most: int = 3) -> list[tuple[int, ..
                 break
             way.append(more)
             rest -= more
-        ways.append(tuple(way))
+        ways.append(tuple(sorted(way, reverse=True)))
     return sorted(ways, key=lambda w: room - sum(w))
 
 
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """All undominated ways to fill `room` from the lengths left, the promising ones first.
+
+    A way is dominated if a piece that is left over still fits, or if one such piece could stand for
+    two of its pieces of the same total: that way uses up what is easier to place elsewhere.
+    """
+    counts = counts[:room + 1].copy()
+    if not counts.any():
+        yield ()
+        return
+    if counts[room]:
+        yield (room,)
+        return
+    first = promising(counts, room)
+    yield from first
+    # Depth first, larger pieces first. Each level holds its way, the room left, the smallest length passed over, and what may follow.
+    sizes = np.flatnonzero(counts)[::-1].tolist()
+    levels = [((), room, room + 1, iter(sizes))]
+    while levels:
+        way, rest, passed, following = levels[-1]
+        size = next(following, None)
+        if size is None:
+            levels.pop()
+            # All lengths that fit were tried as the next piece; the way itself is whole only if none did.
+            continue
+        longer = [s for s in sizes if size < s <= min(rest, way[-1] if way else rest) and counts[s] > way.count(s)]
+        now, left = (*way, size), rest - size
+        low = min([passed, *longer])
+        after = [s for s in sizes if s <= min(left, size) and counts[s] > now.count(s)]
+        if after:
+            levels.append((now, left, low, iter(after)))
+        elif left < low and now not in first and not _replaceable(now, counts):
+            yield now
+
+
+def _replaceable(way: tuple[int, ...], counts: np.ndarray) -> bool:
+    return any(a + b < len(counts) and counts[a + b] > way.count(a + b) for i, a in enumerate(way) for b in way[i + 1:])
+
+
 def complete_bins(counts: np.ndarray, capacity: int, nodes: int = SEARCH_NODES) -> list[tuple[tuple[int, ...], int]]:
     """Branch and bound over fillings around the longest piece left; see the module's text.
 
-    The search ends at a proven optimum or after `nodes` steps, with the best
-    packing found; it is never worse than best-fit decreasing.
+    The search ends at a proven optimum or after `nodes` steps. In the latter case the packing is the best
+    one found, which may not be the best there is; it is never worse than best-fit decreasing.
     """
     counts = counts.copy()
     full = int(counts[capacity])
@@ -189,7 +219,21 @@ def complete_bins(counts: np.ndarray, capacity: int, nodes: int = SEARCH_NODES)
     best = best_fit(counts, capacity)
     bins = len(best)
     path: list[tuple[tuple[int, ...], int]] = []
-    open_ways: list[list[tuple[int, ...]]] = []
+    open_ways: list[Iterator[tuple[tuple[int, ...], int]]] = []
+
+    def ways(top: int) -> Iterator[tuple[tuple[int, ...], int]]:
+        """Fillings around a piece, each for as many sequences as its pieces allow, later for one alone."""
+        left = counts.copy()
+        left[top] -= 1
+        several = []
+        for rest in fillings(left, capacity - top):
+            way = (top, *rest)
+            most = min((int(left[s]) + (s == top)) // way.count(s) for s in set(way))
+            yield way, most
+            if most > 1:
+                several.append(way)
+        yield from ((way, 1) for way in several)
+
     wasted, used = 0, 0
     while nodes and bins > least:
         nodes -= 1
@@ -197,14 +241,12 @@ def complete_bins(counts: np.ndarray, capacity: int, nodes: int = SEARCH_NODES)
         longest = np.flatnonzero(counts)
         if len(longest) and wasted <= spare:
             top = int(longest[-1])
-            counts[top] -= 1
-            open_ways.append([(top, *w) for w in fillings(counts, capacity - top)][::-1])
-            counts[top] += 1
+            open_ways.append(ways(top))
         else:
             if not len(longest) and used < bins:
                 best, bins = list(path), used
-            open_ways.append([])
-        while open_ways and not open_ways[-1]:
+            open_ways.append(iter(()))
+        while open_ways and (chosen := next(open_ways[-1], None)) is None:
             open_ways.pop()
             if path:
                 way, times = path.pop()
@@ -213,8 +255,7 @@ def complete_bins(counts: np.ndarray, capacity: int, nodes: int = SEARCH_NODES)
                 used -= times
         if not open_ways:
             break
-        way = open_ways[-1].pop()
-        times = min(int(counts[s]) // way.count(s) for s in set(way))
+        way, times = chosen
         np.subtract.at(counts, list(way), times)
         path.append((way, times))
         wasted += times * (capacity - sum(way))
