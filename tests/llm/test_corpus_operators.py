@@ -322,6 +322,54 @@ def test_lines_are_judged_before_documents(spark):
     assert found[5]["n_repeat_words"] == 8 and found[5]["word_chars"] == 8
 
 
+def test_shared_lines_are_boilerplate_in_any_language(spark):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    furniture = " Zum Warenkorb hinzufügen "
+    plain = ["The library keeps its catalog in the main hall.", "We bake bread more often in winter than in summer."]
+    copied = prose() + "\nonly in copies\n" + prose()
+    rows = [prose() + "\n" + furniture + "\n" + "\n".join(plain[i:i + 1]) for i in range(15)] + [copied] * 30
+    found = {r["doc_id"]: r for r in quality_rules.clean_documents(table(spark, rows)).collect()}
+    for i, text in enumerate(rows):
+        assert found[i]["clean_text"] == text.replace(furniture + "\n", "") and found[i]["kept"]
+
+
+def test_rows_without_an_id_are_linked(spark):
+    copied = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(7, copied + " end"), (None, copied), (3, "something else")], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r["component_id"], r["doc_id"] or 0, r["kept"]) for r in found) == [(3, 3, True), (7, 0, False), (7, 7, True)]
+
+
+def test_search_packs_as_few_bins_as_can_be(spark):
+    lengths = [50, 49, 47, 37, 31, 25, 25, 21, 14, 1]
+    assert sum(n for _, n in packing.complete_bins(np.bincount(lengths, minlength=101), 100)) == 3
+
+    def fewest(left: tuple[int, ...], rooms: tuple[int, ...], capacity: int) -> int:
+        if not left:
+            return len(rooms)
+        size, *rest = left
+        tries = [fewest(tuple(rest), (*rooms[:i], room - size, *rooms[i + 1:]), capacity)
+                 for i, room in enumerate(rooms) if room >= size and room not in rooms[:i]]
+        return min([*tries, fewest(tuple(rest), (*rooms, capacity - size), capacity)])
+
+    rng = np.random.default_rng(6)
+    for _ in range(150):
+        capacity = int(rng.integers(6, 30))
+        lengths = rng.integers(1, capacity // 2 + 2, rng.integers(1, 8))
+        found = packing.complete_bins(np.bincount(lengths, minlength=capacity + 1), capacity)
+        assert sum(n for _, n in found) == fewest(tuple(lengths.tolist()), (), capacity)
+
+
+def test_repeated_rows_hide_no_match(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SHARD_POSTINGS", 40)
+    monkeypatch.setattr(ranked_search, "BLOCK", 2)
+    rows = [(0, "red fox jumps")] * 12 + [(i, f"red fox number {i}") for i in range(1, 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(1)
+    found = ranked_search.search(docs, F.col("doc_id") == 0, k=10).orderBy("rank").collect()
+    assert [r["rank"] for r in found] == list(range(1, 11)) and 0 not in {r["doc_id"] for r in found}
+
+
 def test_empty_tables(spark):
     empty = table(spark).limit(0)
     mixed = mixing.mix_sources(empty, word_count(F.col("text")), lambda s: mixing.cyclic_weights(s, (1.0,)))

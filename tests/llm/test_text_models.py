@@ -51,7 +51,7 @@ def test_quality_of_unseen_documents(spark):
     labels = docs.union(odd).select("doc_id", "quality").where(~held_out(F.col("doc_id")))
     model = passage_quality.fit_quality(docs.union(odd), labels)
     scores = {r["doc_id"]: r["score"] for r in passage_quality.score_quality(docs.union(odd), model).collect()}
-    assert scores[9001] == scores[9002] == scores[9003] == 0
+    assert np.allclose([scores[9001], scores[9002]], scores[9003]) and 0 < scores[9001] < 1
     assert all(0 <= s <= 1 for s in scores.values())
     unseen = docs.where(held_out(F.col("doc_id"))).select("doc_id", "quality").collect()
     assert np.mean([(scores[r["doc_id"]] >= 0.5) == bool(r["quality"]) for r in unseen]) > 0.97
@@ -87,3 +87,12 @@ def test_models_without_any_label(spark):
     assert byte_language.predict_languages(empty, network).count() == 0
     model = passage_quality.fit_quality(empty, empty.select("doc_id", "quality"))
     assert passage_quality.score_quality(empty, model).count() == 0
+
+
+def test_quality_of_empty_texts_is_learned(spark):
+    docs = invented(spark).where("doc_id < 300")
+    for quality in (0, 1):
+        empty = spark.createDataFrame([(5000 + i, "" if i % 2 else None, "aa", quality) for i in range(60)], docs.schema)
+        model = passage_quality.fit_quality(docs.union(empty), docs.union(empty).select("doc_id", "quality"))
+        scores = passage_quality.score_texts(["", None, " \n"], model)
+        assert np.allclose(scores, scores[0]) and (scores[0] > 0.5) == bool(quality)
