@@ -23,6 +23,8 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, current=None):
         self.current = current
 
@@ -61,3 +63,10 @@ def test_checkpoint_setting_is_never_written():
     with pytest.raises(RuntimeError):
         session.conf.set(CHECKPOINT_KEY, "/elsewhere")
     assert CHECKPOINT_KEY not in session.conf.values
+
+
+def test_a_cluster_needs_a_shared_folder():
+    session = _Session({})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(ValueError):
+        work_dir(session)

@@ -2,10 +2,10 @@
 
 Jobs write models, checkpoints and output tables under the folder named by
 `spark.checkpoint.dir`, which a cluster points at shared storage. Only when a
-session has no such setting (a local test run) does the library create a fresh
+local session has no such setting (a test run) does the library create a fresh
 local folder, record it under `visitlens.local.work.dir` and make it the
 context's checkpoint folder (`spark.checkpoint.dir` itself cannot be set on a
-running session).
+running session). On a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, models and written tables."""
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(LOCAL_WORK_KEY, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="visitlens-")
         spark.conf.set(LOCAL_WORK_KEY, path)
     sc = spark.sparkContext
