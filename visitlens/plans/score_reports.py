@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from visitlens import EVAL_WINDOW, SCORE_WINDOW
 from visitlens.functions.columns import quality_band
 from visitlens.operators import metrics
+from visitlens.operators.calibration import apply_curves, fit_curves
 from visitlens.operators.labels import attach_label
 from visitlens.plans.sql_parts import SCORED_CTE_SQL
 from visitlens.sources.tables import read_scores, read_sessions
@@ -325,3 +326,10 @@ def score_rerun_drift(spark: SparkSession, table_dir: str) -> DataFrame:
         )
     )
 
+
+# --- probabilities ----------------------------------------------------------------------
+
+def calibrated_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Scores of the scoring window as probabilities that match how often visitors of the evaluation window bought later."""
+    curves = fit_curves(_scored(spark, table_dir, EVAL_WINDOW))
+    return apply_curves(_scored(spark, table_dir, SCORE_WINDOW, labelled=False), curves)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens import LABEL
@@ -92,7 +92,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # --- first sightings -------------------------------------------------------------------------
 
-def first_seen(keyed: DataFrame, key_cols: list[str]) -> DataFrame:
+def first_seen(keyed: DataFrame, key_cols: list[str], *extra: Column) -> DataFrame:
     """Streaming aggregation per key with the batch time of its first and latest sighting.
 
     A streaming aggregation combines rows inside each map task before the
@@ -101,9 +101,10 @@ def first_seen(keyed: DataFrame, key_cols: list[str]) -> DataFrame:
     de-duplication, which ships every row to the key's task. In update mode a
     batch emits the keys it touched; those first seen in this batch have equal
     first and latest times (the batch time is fixed per batch, also on replay).
+    `extra` aggregates are kept for each key, too.
     """
     stamped = keyed.withColumn("_now", F.current_timestamp())
-    return stamped.groupBy(*key_cols).agg(F.min("_now").alias("_first"), F.max("_now").alias("_last"))
+    return stamped.groupBy(*key_cols).agg(F.min("_now").alias("_first"), F.max("_now").alias("_last"), *extra)
 
 
 def _new_keys(batch: DataFrame) -> DataFrame:
