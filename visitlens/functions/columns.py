@@ -41,6 +41,11 @@ def session_progress() -> Column:
     return F.array_max(steps)
 
 
+def valid_day() -> Column:
+    """A row's `date` (yyyyMMdd) as a calendar day; NULL if it names none."""
+    return F.when(F.col("date").rlike(r"^\d{8}$"), F.try_to_date("date", "yyyyMMdd"))
+
+
 def session_id(separator: str = "") -> Column:
     """Visitor id and visit id as one string; training uses no separator, scoring uses '-'."""
     parts = [F.col("fullVisitorId")]

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.columns import is_first_visit, is_return_purchase, micros_to_units
+from visitlens.functions.columns import is_first_visit, is_return_purchase, micros_to_units, valid_day
 from visitlens.operators.ranking import row_numbers
 from visitlens.session import checkpoint
 from visitlens.sources.tables import read_sessions
@@ -40,12 +40,12 @@ FROM credit GROUP BY 1
 
 
 def visits_of(sessions: DataFrame) -> DataFrame:
-    """One row per visit: fullVisitorId, visitId, started, channel and revenue (NULL unless it bought)."""
+    """One row per visit: fullVisitorId, visitId, started, channel, revenue (NULL unless it bought) and its first valid `day`."""
     first = F.min(F.struct("visitStartTime", "channelGrouping"))
     return (sessions.where("fullVisitorId is not null and visitId is not null").groupBy("fullVisitorId", "visitId")
-            .agg(first.alias("first"), F.max("totals.transactionRevenue").alias("revenue"))
+            .agg(first.alias("first"), F.max("totals.transactionRevenue").alias("revenue"), F.min(valid_day()).alias("day"))
             .select("fullVisitorId", "visitId", F.col("first.visitStartTime").alias("started"),
-                    F.col("first.channelGrouping").alias("channel"), "revenue"))
+                    F.col("first.channelGrouping").alias("channel"), "revenue", "day"))
 
 
 def in_order(visits: DataFrame) -> DataFrame:
@@ -162,8 +162,7 @@ FROM counts WHERE buyers > 0
 
 
 def return_purchase_curve_of(sessions: DataFrame) -> DataFrame:
-    day = F.when(F.col("date").rlike(r"^\d{8}$"), F.try_to_date("date", "yyyyMMdd"))
-    dated = sessions.select("fullVisitorId", "totals", day.alias("day")).where("day is not null")
+    dated = sessions.select("fullVisitorId", "totals", valid_day().alias("day")).where("day is not null")
     last = dated.agg(F.max("day")).first()[0]
     visitors = dated.groupBy("fullVisitorId").agg(F.min(F.when(is_first_visit(), F.col("day"))).alias("first"),
                                                   F.min(F.when(is_return_purchase(), F.col("day"))).alias("bought"))

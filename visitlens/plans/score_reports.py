@@ -14,8 +14,10 @@ from visitlens import EVAL_WINDOW, SCORE_WINDOW
 from visitlens.functions.columns import quality_band
 from visitlens.operators import metrics
 from visitlens.operators.calibration import apply_curves, fit_curves
+from visitlens.operators.comparison import auc_gains
 from visitlens.operators.labels import attach_label
 from visitlens.plans.sql_parts import SCORED_CTE_SQL
+from visitlens.session import checkpoint
 from visitlens.sources.tables import read_scores, read_sessions
 
 COMPARED_MODELS = ("visitor_logit_basic", "visitor_logit_ext", "visitor_gbt")
@@ -333,3 +335,28 @@ def calibrated_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Scores of the scoring window as probabilities that match how often visitors of the evaluation window bought later."""
     curves = fit_curves(_scored(spark, table_dir, EVAL_WINDOW))
     return apply_curves(_scored(spark, table_dir, SCORE_WINDOW, labelled=False), curves)
+
+
+# --- is a model really better? ------------------------------------------------------------
+
+MODEL_GAIN_SIGNIFICANCE_SQL = f"""
+WITH {SCORED_CTE_SQL.strip()},
+w AS (SELECT * FROM scored WHERE session_date BETWEEN '{EVAL_WINDOW[0]}' AND '{EVAL_WINDOW[1]}'),
+common AS (SELECT a.model_name AS model_a, b.model_name AS model_b, (a.fullVisitorId, a.visitId) AS visit, a.label, a.score AS a, b.score AS b
+           FROM w a JOIN w b USING (fullVisitorId, visitId) WHERE a.model_name < b.model_name),
+duels AS (SELECT x.model_a, x.model_b, x.visit AS buyer, y.visit AS other, (1 + sign(x.a - y.a)) / 2 AS a, (1 + sign(x.b - y.b)) / 2 AS b
+          FROM common x JOIN common y USING (model_a, model_b) WHERE x.label = 1 AND y.label = 0),
+buyer AS (SELECT model_a, model_b, avg(a) AS a, avg(b) AS b FROM duels GROUP BY model_a, model_b, buyer),
+other AS (SELECT model_a, model_b, avg(b) - avg(a) AS gain FROM duels GROUP BY model_a, model_b, other),
+sizes AS (SELECT model_a, model_b, sum(label)::BIGINT AS buyers, sum(1 - label)::BIGINT AS others FROM common GROUP BY 1, 2),
+aucs AS (SELECT model_a, model_b, avg(a) AS auc_a, avg(b) AS auc_b, var_samp(b - a) AS spread FROM buyer GROUP BY 1, 2),
+rest AS (SELECT model_a, model_b, var_samp(gain) AS spread FROM other GROUP BY 1, 2),
+errors AS (SELECT s.*, auc_a, auc_b, auc_b - auc_a AS gain, sqrt(aucs.spread / buyers + rest.spread / others) AS standard_error
+           FROM sizes s LEFT JOIN aucs USING (model_a, model_b) LEFT JOIN rest USING (model_a, model_b))
+SELECT *, abs(gain) > 1.96 * standard_error AS significant FROM errors
+"""
+
+
+def model_gain_significance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every two models, whether their AUCs on common sessions of the evaluation window differ by more than chance."""
+    return auc_gains(checkpoint(_scored(spark, table_dir, EVAL_WINDOW)), TIES)
