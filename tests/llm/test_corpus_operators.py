@@ -137,6 +137,26 @@ def test_packing_is_a_round_trip(spark):
     assert max(end.values()) <= 64 and len(end) <= -(-sum(end.values()) // 64) + 1
 
 
+def test_packed_corpus_holds_every_token(spark):
+    pytest.importorskip("tokenizers")
+    from tokenizers import Tokenizer
+
+    rows = [*texts(n=20), "many tokens " * 3000]
+    docs = table(spark, rows).select("doc_id", "text")
+    packed = corpus_pipeline.packed(spark, docs.union(docs.where("doc_id < 5")), "").collect()
+    sequences, runs = defaultdict(list), []
+    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert len(sequences[r["sequence_id"]]) == r["offset"]
+        sequences[r["sequence_id"]] += np.frombuffer(r["ids"], dtype="<u4").tolist()
+        runs.append((r["doc_id"], r["start"], tuple(sequences[r["sequence_id"]][r["offset"]:])))
+    assert max(map(len, sequences.values())) <= 2048
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    for i, text in enumerate(rows):
+        ids = [t for _, _, run in sorted(r for r in runs if r[0] == i) for t in run]
+        whole = encode(text or "", add_special_tokens=False).ids + [0]
+        assert ids == whole * (2 if i < 5 else 1)
+
+
 def test_search_beats_best_fit():
     counts = np.zeros(11, dtype=np.int64)
     counts[[6, 5, 4, 3, 2]] = [1, 1, 1, 1, 1]
