@@ -36,7 +36,8 @@ def frequent_subsequences(lists: DataFrame, items: str, weights: list[str], leas
         levels.append(steps.select(longer_path.alias(items), *weights))
         # At most (mean length of the lists) * (all lists / least) elements follow one path often.
         frequent = steps.groupBy("path").agg(F.collect_list("next").alias("nexts"))
-        kept = left.join(frequent, "path").select("path", F.array_intersect("rest", "nexts").alias("ways"),
+        # A share of all lists bounds how many paths are frequent, while all rows begin with the same path: ship the paths.
+        kept = left.join(F.broadcast(frequent), "path").select("path", F.array_intersect("rest", "nexts").alias("ways"),
                                                   F.filter("rest", lambda x: F.array_contains("nexts", x)).alias("rest"), *weights)
         ahead = kept.select("path", "rest", F.explode("ways").alias("next"), *weights)
         after = F.slice("rest", F.array_position("rest", F.col("next")).cast("int") + 1, F.size("rest"))
