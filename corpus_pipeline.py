@@ -53,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataF
 
 def packed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Place all documents' tokens in sequences of 2,048: one row for each piece, with its token ids."""
-    return packing.pack_tokens(packing.token_pieces(docs, 2048), 2048)
+    return packing.pack_tokens(packing.token_pieces(docs, 2048), 2048).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
