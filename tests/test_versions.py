@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from visitlens.session import side_by_side
 from visitlens.sources.versions import (
     append_batch, commit_version, latest_version, new_version, one_attempt_per_batch, version_path,
 )
@@ -39,3 +42,9 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     append_batch(spark.createDataFrame([("a", 7), ("c", 1)], "k string, n long"), path, 1)
     rows = one_attempt_per_batch(spark.read.parquet(path)).select("k", "n", "batch_id").collect()
     assert sorted(map(tuple, rows)) == [("a", 1, 0), ("a", 7, 1), ("b", 2, 0), ("c", 1, 1)]
+
+
+def test_names_published_at_once_all_stay(spark, tmp_path):
+    names = [f"model_{i}" for i in range(12)]
+    side_by_side([partial(commit_version, spark, str(tmp_path), name, f"v_{name}") for name in names])
+    assert [latest_version(spark, str(tmp_path), name) for name in names] == [f"v_{name}" for name in names]
