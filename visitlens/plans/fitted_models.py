@@ -7,6 +7,7 @@ report on stored scores also runs on them.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from visitlens.operators import features as feats
 from visitlens.operators import metrics, models
 from visitlens.operators.labels import attach_label
 from visitlens.plans.ml_jobs import checked_specs, train_spec
-from visitlens.session import checkpoint, store_dir
+from visitlens.session import checkpoint, side_by_side, store_dir
 from visitlens.sources.model_store import has_model, load_model, namespace
 from visitlens.sources.tables import SCORE_SCHEMA, read_sessions, read_specs
 from visitlens.sources.versions import commit_version, new_version, version_path
@@ -52,10 +53,10 @@ def score_by_spec(spark: SparkSession, table_dir: str, window: tuple[str, str] =
         specs = specs.where(F.col("model_name").isin(names))
     visits = checkpoint(first_visits(sessions, window))
     scores = spark.createDataFrame([], SCORE_SCHEMA).drop("score_id", "scored_at")
-    for spec in specs.collect():  # a catalogue of a few models
-        name = spec["model_name"]
-        if not has_model(spark, table_dir, name):
-            train_spec(spark, table_dir, sessions, spec)
+    wanted = specs.collect()  # a catalogue of a few models
+    side_by_side([partial(train_spec, spark, table_dir, sessions, spec) for spec in wanted
+                  if not has_model(spark, table_dir, spec["model_name"])])
+    for name in [spec["model_name"] for spec in wanted]:
         if has_model(spark, table_dir, name):
             scored = models.class1_probability(load_model(spark, table_dir, name), visits, "score")
             scores = scores.unionByName(
