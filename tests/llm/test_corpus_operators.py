@@ -398,3 +398,11 @@ def test_empty_tables(spark):
                    surrogates.replace_personal_data(empty, "key"), ranked_search.search(empty, F.lit(True)),
                    licenses.find_licenses(empty, licenses.known_licenses(spark))):
         assert result.count() == 0
+
+
+def test_dominated_fillings_are_not_spelled_out():
+    """With every shorter length at hand, only pairs fill a room of 100; its other 190 million partitions are dominated."""
+    counts = np.full(101, 200)
+    counts[[0, 100]] = 0
+    found = list(packing.fillings(counts, 100))
+    assert len(found) == 50 and set(found) == {(a, 100 - a) for a in range(50, 100)}
