@@ -390,6 +390,24 @@ def test_repeated_rows_hide_no_match(spark, monkeypatch):
     assert [r["rank"] for r in found] == list(range(1, 11)) and 0 not in {r["doc_id"] for r in found}
 
 
+def test_shards_change_no_answer(spark, monkeypatch):
+    docs = table(spark, texts(5, 60) * 2)
+    ask = lambda: ranked_search.search(docs, F.col("doc_id") % 5 == 0, k=7).orderBy("query_id", "rank").collect()
+    whole = ask()
+    monkeypatch.setattr(ranked_search, "SHARD_POSTINGS", 50)
+    monkeypatch.setattr(ranked_search, "BLOCK", 3)
+    monkeypatch.setattr(ranked_search, "TOGETHER", 2)
+    assert whole and ask() == whole
+
+
+def test_stored_index_is_small(spark):
+    """A posting takes a few bytes, so the index of a large table stays smaller than its texts."""
+    rows = [" ".join(f"w{(i * 7 + j * j) % 900}" for j in range(300)) for i in range(200)]
+    shards = ranked_search.index_shards(table(spark, rows).coalesce(1))
+    postings = sum(len(set(r.split())) for r in rows)
+    assert shards.agg(F.sum(F.length("shard"))).first()[0] < 5 * postings
+
+
 def test_empty_tables(spark):
     empty = table(spark).limit(0)
     mixed = mixing.mix_sources(empty, word_count(F.col("text")), lambda s: mixing.cyclic_weights(s, (1.0,)))
