@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from visitlens.session import side_by_side
 from visitlens.sources.versions import (
     append_batch, commit_version, latest_version, new_version, one_attempt_per_batch, version_path,
@@ -48,3 +50,17 @@ def test_names_published_at_once_all_stay(spark, tmp_path):
     names = [f"model_{i}" for i in range(12)]
     side_by_side([partial(commit_version, spark, str(tmp_path), name, f"v_{name}") for name in names])
     assert [latest_version(spark, str(tmp_path), name) for name in names] == [f"v_{name}" for name in names]
+
+
+def test_reading_a_log_leaves_its_rows_in_place(spark, tmp_path):
+    path = str(tmp_path / "log")
+    append_batch(spark.range(0, 4000, numPartitions=4), path, 0)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a log too large to broadcast
+    try:
+        log = spark.read.parquet(path)
+        shares = one_attempt_per_batch(log).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sum(r["count"] for r in shares) == 4000 and max(r["count"] for r in shares) < 2000
