@@ -36,7 +36,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, table_dir: str) ->
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.coalesce(F.md5("text"), F.lit("")).alias("text_digest"))
     found = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"), near_duplicates.Plan(shingle_words=5, percent=80))
     copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", row).join(copies, "row", "left_anti").drop("row").dropDuplicates(["doc_id", "text"])
+    # Equal rows share their key, so texts move once, for both steps.
+    return docs.withColumn("row", row).join(copies, "row", "left_anti").dropDuplicates(["row"]).drop("row")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -285,6 +285,12 @@ def test_near_copies_go_by_row(spark):
     assert sorted(map(tuple, left)) == [(1, copied), (2, own)]
 
 
+def test_texts_move_once_to_lose_their_copies(spark):
+    left = corpus_pipeline.distinct_documents(spark, table(spark, ["one text", "one text", "another"]), "")
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row" in plan and "hashpartitioning(doc_id" not in plan
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     few = lambda kind, original, digest: F.conv(F.substring(digest, 1, 1), 16, 10)
     monkeypatch.setattr(surrogates, "surrogate_of", few)
